@@ -73,15 +73,20 @@ def grouped_scan(
     products: dict[str, str] | None = None,
     descending: bool = False,
     partitions: int | None = None,
+    lags: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add inclusive running sums and products within each group, in ``order_cols`` order.
 
-    ``sums`` and ``products`` map output column names to input columns. Rows with equal
+    ``sums`` and ``products`` map output column names to input columns; ``lags`` maps
+    output names to numeric columns whose previous value in the group (NULL on a
+    group's first row) is wanted. Rows with equal
     order keys within a group are scanned in an arbitrary but fixed order, so callers
     aggregate ties first when they need tie-independent results.
     """
     sums = dict(sums or {})
     products = dict(products or {})
+    lags = dict(lags or {})
+    lag_names = list(lags)
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -104,6 +109,7 @@ def grouped_scan(
         ]
         + [T.StructField(f"s_{i}", T.DoubleType()) for i in range(len(sum_names))]
         + [T.StructField(f"p_{i}", T.DoubleType()) for i in range(len(prod_names))]
+        + [T.StructField(f"l_{i}", T.DoubleType()) for i in range(len(lag_names))]
     )
 
     def summarise(batches):
@@ -128,6 +134,7 @@ def grouped_scan(
             for j, name in enumerate(prod_names):
                 p[j] *= float(np.prod(pdf[products[name]].iloc[tail:].astype("float64").fillna(1.0).to_numpy()))
             last = _key_of(pdf, group_cols, len(pdf) - 1)
+            last_lag = [pdf[lags[name]].astype("float64").iloc[-1] for name in lag_names]
             rows += len(pdf)
         if rows:
             out = {"pid": [pid], "rows": [rows], "first_key": [_dump(first)], "last_key": [_dump(last)]}
@@ -135,11 +142,15 @@ def grouped_scan(
                 out[f"s_{j}"] = [s[j]]
             for j in range(len(prod_names)):
                 out[f"p_{j}"] = [p[j]]
+            for j in range(len(lag_names)):
+                out[f"l_{j}"] = [None if pd.isna(last_lag[j]) else float(last_lag[j])]
             yield pd.DataFrame(out)
 
     summary = sorted(ranged.mapInPandas(summarise, summary_schema).collect(), key=lambda r: r["pid"])
 
     carry: dict[int, tuple[list[float], list[float]]] = {}
+    lag_carry: dict[int, list] = {}
+    prev_lag = None
     run_key = None
     run_s = [0.0] * len(sum_names)
     run_p = [1.0] * len(prod_names)
@@ -149,6 +160,8 @@ def grouped_scan(
         else:
             cin_s, cin_p = [0.0] * len(sum_names), [1.0] * len(prod_names)
         carry[r["pid"]] = (cin_s, cin_p)
+        lag_carry[r["pid"]] = prev_lag if r["first_key"] == run_key else None
+        prev_lag = [r[f"l_{j}"] for j in range(len(lag_names))]
         last_s = [r[f"s_{j}"] for j in range(len(sum_names))]
         last_p = [r[f"p_{j}"] for j in range(len(prod_names))]
         if r["first_key"] == r["last_key"]:
@@ -163,6 +176,8 @@ def grouped_scan(
         out_fields.append(T.StructField(name, T.LongType() if integral(sums[name]) else T.DoubleType()))
     for name in prod_names:
         out_fields.append(T.StructField(name, T.DoubleType()))
+    for name in lag_names:
+        out_fields.append(T.StructField(name, T.DoubleType()))
     out_schema = T.StructType(out_fields)
 
     def scan(batches):
@@ -170,6 +185,8 @@ def grouped_scan(
         cin_s, cin_p = carry.get(pid, ([0.0] * len(sum_names), [1.0] * len(prod_names)))
         state_s = np.array(cin_s, dtype="float64")
         state_p = np.array(cin_p, dtype="float64")
+        carried = lag_carry.get(pid)
+        state_l = [np.nan if carried is None or carried[j] is None else carried[j] for j in range(len(lag_names))]
         prev_key = None
         started = False
         for pdf in batches:
@@ -194,6 +211,15 @@ def grouped_scan(
                 cp = cp * np.where(seg == 0, state_p[j], 1.0)
                 state_p[j] = cp[-1]
                 out[name] = cp
+            for j, name in enumerate(lag_names):
+                v = pdf[lags[name]].astype("float64").to_numpy()
+                shifted = np.empty(len(v))
+                shifted[1:] = v[:-1]
+                shifted[0] = state_l[j]
+                starts = change.copy()
+                shifted[starts] = np.nan
+                state_l[j] = v[-1]
+                out[name] = shifted
             prev_key = _key_of(pdf, group_cols, len(pdf) - 1) if group_cols else ()
             yield out
 
