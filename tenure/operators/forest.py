@@ -129,7 +129,11 @@ def fit_forest(
         F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
         F.col("time").cast("double").alias("time"),
         F.col("event").cast("int").alias("event"),
-    ).checkpoint(eager=True)
+    )
+    # Rows are hashed over at least the cluster's parallelism, so every level's routing
+    # and histogram work runs in parallel tasks, then the table is checkpointed once.
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    base = base.repartition(parts, "key").checkpoint(eager=True)
 
     # Candidate thresholds per (model, feature) and the event-time grid per model.
     fprobs = [i / params.feature_bins for i in range(1, params.feature_bins)]
