@@ -9,7 +9,7 @@ from tenure.operators.scan import grouped_scan
 def test_scan_matches_pandas(spark):
     rng = np.random.default_rng(3)
     n = 3000
-    pdf = pd.DataFrame({"g": rng.integers(0, 4, n), "t": rng.random(n), "v": rng.integers(0, 5, n), "f": rng.random(n)})
+    pdf = pd.DataFrame({"g": rng.integers(0, 4, n), "t": rng.random(n), "v": rng.integers(0, 5, n), "f": 0.9 + 0.1 * rng.random(n)})
     df = spark.createDataFrame(pdf)
     out = grouped_scan(df, ["g"], ["t"], sums={"cv": "v"}, products={"cp": "f"}, lags={"lv": "v"}, partitions=6).toPandas()
     exp = pdf.sort_values(["g", "t"]).copy()
