@@ -197,13 +197,17 @@ def average_ticket(sessions: DataFrame, years: int = 1, rows_per_task: int = DEF
     )
 
 
-def exclude_ids(df: DataFrame, excluded: DataFrame, key: str = "restaurant_id") -> DataFrame:
-    """Drop rows whose key is on the exclusion list; a NULL key is kept.
+def excluded_keys(excluded: DataFrame, key: str = "restaurant_id") -> DataFrame:
+    """The exclusion list as distinct keys, broadcast only after its size is checked.
 
-    The list is a short, fixed set of internal accounts; it is broadcast only after
-    its size is checked.
+    The list is a short, fixed set of internal and test accounts.
     """
-    ids = broadcast_if_small(excluded.select(F.col("restaurant_id").alias(key)).distinct(), 100_000)
+    return broadcast_if_small(excluded.select(F.col("restaurant_id").alias(key)).distinct(), 100_000)
+
+
+def exclude_ids(df: DataFrame, excluded: DataFrame, key: str = "restaurant_id", prepared: bool = False) -> DataFrame:
+    """Drop rows whose key is on the exclusion list; a NULL key is kept."""
+    ids = excluded if prepared else excluded_keys(excluded, key)
     return df.join(ids, key, "left_anti")
 
 
@@ -221,9 +225,10 @@ def feature_table(
     exclusion list is applied to every input first, where the filters can run before
     the joins; a NULL column means the source has no row for that id.
     """
-    profile = exclude_ids(entity_profile(restaurants, as_of), excluded)
-    counts = exclude_ids(users_per_entity(users).where(F.col("restaurant_id").isNotNull()), excluded)
-    kept_sessions = exclude_ids(sessions, excluded)
+    ids = excluded_keys(excluded)
+    profile = exclude_ids(entity_profile(restaurants, as_of), ids, prepared=True)
+    counts = exclude_ids(users_per_entity(users).where(F.col("restaurant_id").isNotNull()), ids, prepared=True)
+    kept_sessions = exclude_ids(sessions, ids, prepared=True)
     trailing = trailing_activity(known_restaurant_sessions(kept_sessions, restaurants))
     ticket = average_ticket(kept_sessions)
     base = profile.join(counts, "restaurant_id", "inner")

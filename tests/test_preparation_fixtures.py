@@ -19,6 +19,7 @@ def ts(s):
 
 
 def _f1_tables(spark):
+    """Made-up restaurants, logins and sessions placed on the week and year boundaries."""
     from decimal import Decimal
 
     rest = [(101, "2023-01-01 00:00", None), (102, "2024-01-01 00:00", "2024-01-31 12:00"), (103, "2024-02-01 00:00", None),
