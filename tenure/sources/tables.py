@@ -77,3 +77,36 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def read_query(
+    spark: SparkSession,
+    url: str,
+    query: str,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """A database query as a DataFrame through Spark's JDBC source.
+
+    With ``partition_column`` and bounds, Spark splits the read into ``num_partitions``
+    range queries that run in parallel tasks instead of one connection.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", f"({query}) AS q")
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower_bound)
+            .option("upperBound", upper_bound)
+            .option("numPartitions", num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        )
+    return nan_to_null(reader.load())
+
+
+def scalar_or_zero(df: DataFrame, aggregate) -> DataFrame:
+    """One aggregate value as a one-row DataFrame, 0 when the input is empty or the value is NULL."""
+    return df.agg(F.coalesce(aggregate, F.lit(0)).alias("value"))
