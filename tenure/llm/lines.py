@@ -190,7 +190,7 @@ def without_repeated_lines(docs: DataFrame, least_words: int = BLOCK_WORDS) -> D
     removed = written(repeated_lines(docs, least_words), "removed").select(F.col("doc_id").alias("_id"), "removed")
     lines = F.split("text", "\n", -1)
     left = F.array_join(F.filter(lines, lambda line, k: ~F.array_contains("removed", k.cast("long"))), "\n")
-    joined = docs.drop("removed_lines").join(removed, docs.doc_id == removed._id, "left")
+    joined = docs.drop("removed_lines").join(removed.hint("merge"), docs.doc_id == removed._id, "left")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(left)
     count = F.coalesce(F.size("removed"), F.lit(0)).cast("long")
     count = F.when(F.col("removed").isNull(), F.lit(0).cast("long")).otherwise(count)

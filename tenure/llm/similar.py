@@ -30,6 +30,8 @@ from tenure.llm.tokens import NON_SPACE, chunks, mix, shingle_hashes, word_hashe
 SPARE = 32
 #: Candidates of one document that a task verifies together.
 CANDIDATES = 2000
+#: Bits of a set's parity sketch: bit k says whether an odd number of n-grams falls on k.
+SKETCH_BITS = 2048
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -46,29 +48,33 @@ def sets_of(column: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def _fingerprints(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: size and signature of its set, and the first n-grams by hash."""
+    """Per document: size, signature and parity sketch of its set, and the first n-grams by hash."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, signatures, prefixes = [], [], []
+            sizes, signatures, prefixes, sketches = [], [], [], []
             for found in sets_of(batch.column(1), width):
                 n = len(found)
                 sizes.append(n)
                 signatures.append(int(mix(found).sum().view(np.int64)) if n else 0)
                 prefixes.append(found[: min(n, n - least_overlap(n, percent) + SPARE)].view(np.int64))
+                bits = np.bincount((found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) % 2
+                sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (prefixes, sketches)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n", "signature", "prefix"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), *lists],
+                ["doc_id", "n", "signature", "prefix", "sketch"],
             )
 
-    return docs.mapInArrow(read, "doc_id long, n long, signature long, prefix array<long>")
+    return docs.mapInArrow(read, "doc_id long, n long, signature long, prefix array<long>, sketch array<long>")
 
 
 def _inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
     """gram, doc_id, n and own (n-grams of the prefix that no other class has), for grams that can reveal a partner."""
-    grams = classes.select("doc_id", "n", F.size("prefix").alias("p"), F.explode("prefix").alias("gram"))
+    grams = classes.select("doc_id", "n", F.explode("prefix").alias("gram"))
     common = grams.withColumn("df", F.count("*").over(Window.partitionBy("gram"))).where("df > 1")
     share = lambda n: F.ceil(n * percent / F.lit(100))
+    common = common.withColumn("p", F.least("n", F.col("n") - share(F.col("n")) + SPARE))
     # A partner may be smaller and so list fewer spare n-grams.
     keep = F.col("p") - F.least(share(share(F.col("n"))), F.lit(SPARE)) + 1
     own = F.col("p") - F.size("found")
@@ -99,6 +105,65 @@ def occurrences(query: np.ndarray, sets: list[np.ndarray], needed: np.ndarray) -
     return counts >= needed
 
 
+def _possible(pairs: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose sketches do not rule the similarity out: sets differ in at least as many n-grams as sketches in bits."""
+    side = lambda name: prints.select(F.col("doc_id").alias(name), F.struct("n", "sketch").alias(f"of_{name}"))
+    flipped = F.zip_with("of_a.sketch", "of_b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(flipped, F.lit(0), lambda total, x: total + x)
+    most = (100 - percent) * (F.col("of_a.n") + F.col("of_b.n"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(differ * (100 + percent) <= most).select("a", "b")
+
+
+def _apart(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of one inverted list that are in different groups and whose sketches allow a link.
+
+    A task holds one list at a time, a sketch per member, and compares blocks of members at once.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: tuple[np.ndarray, ...] = ()
+
+        def pairs(columns: tuple[np.ndarray, ...], ends: np.ndarray) -> pa.RecordBatch:
+            found = [np.zeros((0, 2), np.int64)]
+            for start, end in zip(np.append(0, ends[:-1]), ends, strict=True):
+                _, ids, n, group, sketch = (c[start:end] for c in columns)
+                for k in range(0, len(ids), 64):
+                    rows = slice(k, k + 64)
+                    differ = np.bitwise_count(sketch[rows, None] ^ sketch[None]).sum(axis=2, dtype=np.int64)
+                    near = differ * (100 + percent) <= (100 - percent) * (n[rows, None] + n[None])
+                    x, y = np.nonzero(near & (group[rows, None] < group[None]))
+                    found.append(np.stack([ids[x + k], ids[y]], axis=1))
+            found = np.unique(np.concatenate(found), axis=0)
+            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+        for batch in batches:
+            sketch = batch.column(4).flatten().to_numpy().reshape(len(batch), -1)
+            columns = (*(batch.column(k).to_numpy() for k in range(4)), sketch)
+            waiting = tuple(map(np.concatenate, zip(waiting, columns, strict=True))) if waiting else columns
+            ends = np.flatnonzero(waiting[0][1:] != waiting[0][:-1]) + 1
+            if len(ends):
+                yield pairs(waiting, ends)
+                waiting = tuple(c[ends[-1] :] for c in waiting)
+        if waiting:
+            yield pairs(waiting, np.array([len(waiting[0])]))
+
+    members = members.select("gram", "doc_id", "n", "c", "sketch").repartition("gram").sortWithinPartitions("gram")
+    return members.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """doc_id and grams, the sorted set, of every document in a pair."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = [found.view(np.int64) for found in sets_of(batch.column(1), width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.list_(pa.int64()))], ["doc_id", "grams"])
+
+    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+    chosen = docs.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return written(chosen.mapInArrow(read, "doc_id long, grams array<long>"), "sets")
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose similarity is at least `percent`. A node with many pairs is split over tasks."""
     per_a = pairs.groupBy("a").agg(F.ceil(F.count("*") / CANDIDATES).cast("int").alias("parts"))
@@ -155,36 +220,26 @@ def group_similar(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = written(_fingerprints(docs, width, percent), "fingerprints")
-    classes = prints.where("n > 0").groupBy("n", "signature").agg(F.min_by("prefix", "doc_id").alias("prefix"), F.min("doc_id").alias("doc_id"))
-    classes = written(classes, "classes")
-    lists = written(_inverted_lists(classes, percent), "inverted-lists")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = [found.view(np.int64) for found in sets_of(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.list_(pa.int64()))], ["doc_id", "grams"])
-
-    listed = lists.select("doc_id").distinct()
-    sets = written(docs.join(listed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(read, "doc_id long, grams array<long>"), "sets")
+    classes = written(prints.where("n > 0").groupBy("n", "signature").agg(F.min("doc_id").alias("doc_id")), "classes")
+    chosen = prints.select("doc_id", "n", "prefix").join(classes.select("doc_id").hint("merge"), "doc_id", "left_semi")
+    lists = written(_inverted_lists(chosen, percent), "inverted-lists")
 
     near = (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")) & (F.col("doc_id") != F.col("hub.doc_id"))
     hub = F.min(F.struct("own", "doc_id", "n")).over(Window.partitionBy("gram"))
     stars = lists.withColumn("hub", hub).where(near).select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = written(_verify(written(stars, "stars"), sets, percent), "links")
+    stars = written(_possible(stars, prints, percent), "stars")
+    links = written(_verify(stars, _sets(docs, stars, width), percent), "links")
 
     found = written(components(links), "components")
     placed = lists.join(found, lists.doc_id == found.id, "left").select("gram", "doc_id", "n", F.coalesce("component", "doc_id").alias("c"))
     placed = placed.withColumn("several", F.min("c").over(Window.partitionBy("gram")) != F.max("c").over(Window.partitionBy("gram")))
     placed = written(placed.where("several"), "unlinked")
-    x, y = placed.alias("x"), placed.alias("y")
-    apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.c") < F.col("y.c"))
-    sizes = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
-    rest = x.join(y, apart & sizes).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    more = written(_verify(written(rest, "rest"), sets, percent), "links")
-    if not more.isEmpty():
+    rest = written(_apart(placed.join(prints.select("doc_id", "sketch"), "doc_id"), percent), "rest")
+    if not rest.isEmpty():
+        more = written(_verify(rest, _sets(docs, rest, width), percent), "links")
         found = written(components(links.union(more)), "components")
 
     named = classes.join(found, classes.doc_id == found.id, "left").select("n", "signature", F.coalesce("component", "doc_id").alias("component_id"))
-    return prints.drop("prefix").join(written(named, "classes"), ["n", "signature"], "left").select(
+    return prints.drop("prefix", "sketch").join(written(named, "classes"), ["n", "signature"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
