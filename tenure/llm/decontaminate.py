@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,11 +86,14 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _item_blocks(items: DataFrame) -> list[DataFrame]:
-    """The items in blocks of bounded size, by a hash of the id."""
+def _shared_items(items: DataFrame) -> Iterator[Broadcast]:
+    """Ids and texts of the items, broadcast in blocks of bounded size by a hash of the id."""
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("binary").alias("text")).where("item_id is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text") + 16), F.lit(0))).first()[0]
     n = max(1, -(-size // (ITEM_BLOCK_BYTES // 2)))
-    return [items.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == k) for k in range(n)] if n > 1 else [items]
+    for k in range(n):
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == k).collect()
+        yield items.sparkSession.sparkContext.broadcast([(r.item_id, bytes(r.text) if r.text is not None else None) for r in rows])
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -100,11 +104,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     items without words or without an id match nothing. Other columns are ignored.
     """
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("binary").alias("text"))
     parts = []
-    for block in _item_blocks(items.where("item_id is not null")):
-        rows = [(r.item_id, bytes(r.text) if r.text is not None else None) for r in block.collect()]
-        shared = docs.sparkSession.sparkContext.broadcast(rows)
+    for shared in _shared_items(items):
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             tables = searchers(shared.value, window)
@@ -113,9 +114,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                     words, spans, found = words_of(text.as_py()), [], set()
                     for table in tables:
-                        for start, items in table.find(words):
+                        for start, holders in table.find(words):
                             spans.append((start, start + table.length - 1))
-                            found |= items
+                            found |= holders
                     merged = [{"first": a, "last": b} for a, b in merge_spans(spans)]
                     out.append({"doc_id": doc_id, "n_words": len(words), "spans": merged, "items": sorted(found)})
                 yield pa.RecordBatch.from_pylist(out, schema=HITS)
@@ -158,3 +159,17 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         F.sha2(ids, 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def without_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """The documents, all columns, that repeat no `window` consecutive words of an item."""
+    for shared in _shared_items(items):
+
+        def clean(batches: Iterator[pa.Array], shared=shared) -> Iterator[pa.Array]:
+            tables = searchers(shared.value, window)
+            for texts in batches:
+                words = (words_of(text.as_py()) for text in texts)
+                yield pa.array([all(next(table.find(w), None) is None for table in tables) for w in words], pa.bool_())
+
+        docs = docs.where(F.arrow_udf(clean, "boolean")(F.col("text").cast("binary")))
+    return docs

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenure.llm.sampling import bounded_sample
@@ -258,38 +258,51 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = DOCUMENTS_PER_CLA
     return Model(lexicon, chain, fit_curve(chances, toxic, weights))
 
 
+SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("chance", pa.float64())])
+
+
+def score_texts(texts: pa.Array, model: Model, reader: Reader) -> tuple[list[float], list[list[dict]]]:
+    """Score and toxic spans of each text."""
+    scores, spans = [], []
+    for chunk in chunks(texts):
+        hashed, starts, ends, firsts = features(chunk)
+        marks = model.lexicon.mark(hashed)
+        marked = np.flatnonzero(marks)
+        cuts = np.searchsorted(marked, firsts)
+        for k in range(len(chunk)):
+            own = marked[cuts[k] : cuts[k + 1]]
+            chances = reader.read((own - firsts[k]).tolist(), marks[own].tolist(), int(firsts[k + 1] - firsts[k]))
+            scores.append(model.score(chances))
+            base, toxic = int(chunk.bounds[k]), [(w, p) for w, p in zip(own.tolist(), chances, strict=True) if p >= 0.5]
+            spans.append([{"start": int(starts[w]) - base, "end": int(ends[w]) - base, "chance": p} for w, p in toxic])
+    return scores, spans
+
+
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, score from 0 to 1, and toxic spans: byte range in the UTF-8 text and chance, where it is 0.5 or more.
 
     Null and empty texts get the score of a text without marked words. Whole texts are
     read; other columns are ignored; repeated rows give repeated results.
     """
-    span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("chance", pa.float64())])
-    schema = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "spans": pa.list_(span)})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(model.chain)
         for batch in batches:
-            scores, spans = [], []
-            for chunk in chunks(batch.column(1)):
-                hashed, starts, ends, firsts = features(chunk)
-                marks = model.lexicon.mark(hashed)
-                marked = np.flatnonzero(marks)
-                cuts = np.searchsorted(marked, firsts)
-                for k in range(len(chunk)):
-                    own = marked[cuts[k] : cuts[k + 1]]
-                    chances = reader.read((own - firsts[k]).tolist(), marks[own].tolist(), int(firsts[k + 1] - firsts[k]))
-                    scores.append(model.score(chances))
-                    base = int(chunk.bounds[k])
-                    spans.append(
-                        [
-                            {"start": int(starts[w]) - base, "end": int(ends[w]) - base, "chance": p}
-                            for w, p in zip(own.tolist(), chances, strict=True)
-                            if p >= 0.5
-                        ]
-                    )
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(spans, pa.list_(span))], schema=schema)
+            scores, spans = score_texts(batch.column(1), model, reader)
+            columns = [batch.column(0), pa.array(scores, pa.float64()), pa.array(spans, pa.list_(SPAN))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "spans"])
 
     return docs.select("doc_id", "text").mapInArrow(
         score, "doc_id long, score double, spans array<struct<start: long, end: long, chance: double>>"
     )
+
+
+def toxicity_of(text: str, model: Model) -> Column:
+    """The score as a column, for filters that keep the rest of the row in Spark."""
+
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reader = Reader(model.chain)
+        for texts in batches:
+            yield pa.array(score_texts(texts, model, reader)[0], pa.float64())
+
+    return F.arrow_udf(score, "double")(text)
