@@ -161,15 +161,20 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     )
 
 
+def _clean(text: Column, shared: Broadcast, window: int) -> Column:
+    """True for texts that hold no passage of the shared items."""
+
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tables = searchers(shared.value, window)
+        for texts in batches:
+            words = (words_of(text.as_py()) for text in texts)
+            yield pa.array([all(next(table.find(w), None) is None for table in tables) for w in words], pa.bool_())
+
+    return F.arrow_udf(clean, "boolean")(text.cast("binary"))
+
+
 def without_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The documents, all columns, that repeat no `window` consecutive words of an item."""
     for shared in _shared_items(items):
-
-        def clean(batches: Iterator[pa.Array], shared=shared) -> Iterator[pa.Array]:
-            tables = searchers(shared.value, window)
-            for texts in batches:
-                words = (words_of(text.as_py()) for text in texts)
-                yield pa.array([all(next(table.find(w), None) is None for table in tables) for w in words], pa.bool_())
-
-        docs = docs.where(F.arrow_udf(clean, "boolean")(F.col("text").cast("binary")))
+        docs = docs.where(_clean(F.col("text"), shared, window))
     return docs

@@ -187,11 +187,13 @@ def without_repeated_lines(docs: DataFrame, least_words: int = BLOCK_WORDS) -> D
     Null stays null. Rows that share a doc_id are one document's copies and keep what
     they share. All columns are kept; one named `removed_lines` is replaced.
     """
-    removed = written(repeated_lines(docs, least_words), "removed").select(F.col("doc_id").alias("_id"), "removed")
-    lines = F.split("text", "\n", -1)
-    left = F.array_join(F.filter(lines, lambda line, k: ~F.array_contains("removed", k.cast("long"))), "\n")
-    joined = docs.drop("removed_lines").join(removed.hint("merge"), docs.doc_id == removed._id, "left")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(left)
-    count = F.coalesce(F.size("removed"), F.lit(0)).cast("long")
-    count = F.when(F.col("removed").isNull(), F.lit(0).cast("long")).otherwise(count)
-    return joined.withColumn("text", text).withColumn("removed_lines", count).drop("_id", "removed")
+    gone = written(repeated_lines(docs, least_words), "removed").select(F.col("doc_id").alias("_gone_id"), F.col("removed").alias("_gone"))
+    left = F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("_gone", k.cast("long")))
+    joined = docs.drop("removed_lines").join(gone.hint("merge"), docs.doc_id == gone._gone_id, "left")
+    changed = F.col("_gone").isNotNull()
+    return joined.withColumns(
+        {
+            "text": F.when(changed, F.array_join(left, "\n")).otherwise(F.col("text")),
+            "removed_lines": F.when(changed, F.size("_gone")).otherwise(0).cast("long"),
+        }
+    ).drop("_gone_id", "_gone")
