@@ -67,27 +67,26 @@ def has_version(spark: SparkSession, table: str) -> bool:
     return bool(_committed_versions(spark, table))
 
 
+#: NULL, empty text, outer spaces, quotes, backslashes and line breaks all survive a round trip.
+CSV_OPTIONS = {
+    "header": True,
+    "nullValue": "\\N",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header; timestamps keep their microseconds."""
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .csv(path)
-    )
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV written by ``write_csv`` with an explicit schema; malformed rows fail the job."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue="", mode="FAILFAST", multiLine=True).csv(path)
 
 
 def overwrite_partition(df: DataFrame, path: str, partition_col: str) -> None:
