@@ -12,16 +12,21 @@ training row carries a ``model`` id. Per tree level:
 3. each node's best log-rank split is chosen on the executors (``applyInPandas``
    over that node's cells), and only the winners reach the driver.
 
-Features are binned at quantiles and event times onto a quantile grid; with fewer
-distinct values than bins the split search is exact. Leaves hold weighted
-Kaplan-Meier and Nelson-Aalen curves on the original times, computed with the
+Features and event times are binned at quantiles of their distinct values, so a value
+that few rows have still gets a bin; with no more distinct values than bins the split
+search is exact. A threshold lies midway between two neighbouring values. Leaves hold
+weighted Kaplan-Meier and Nelson-Aalen curves on the original times, computed with the
 distributed scan of ``survival``.
+
+Predictions look up leaf values in broadcast arrays whose size depends on the trees and,
+for curves, on a fixed block of times, never on the rows.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -32,6 +37,13 @@ from pyspark.sql import types as T
 from tenure.operators.scan import grouped_scan
 from tenure.operators.survival import kaplan_meier, nelson_aalen, risk_table
 
+#: Histogram cells that a task gathers before it hands them on.
+HISTOGRAM_CELLS = 2_000_000
+#: Leaf curve values (leaves x times) that one pass of curve prediction broadcasts.
+CURVE_CELLS = 2_000_000
+#: Times that one pass of curve prediction covers at most.
+CURVE_TIMES = 256
+
 _POISSON_CDF = np.cumsum([np.exp(-1.0) / np.prod(np.arange(1, k + 1)) if k else np.exp(-1.0) for k in range(12)])
 
 
@@ -64,6 +76,19 @@ class Forest:
     def model_index(self, model: int) -> int:
         return self.models.index(model)
 
+    def only(self, model: int) -> Forest:
+        """The forest of one model id."""
+        at = self.model_index(model)
+        return replace(
+            self,
+            models=[model],
+            split_feature=self.split_feature[at : at + 1],
+            split_value=self.split_value[at : at + 1],
+            leaves=self.leaves.where(F.col("model") == model),
+            leaf_risk=self.leaf_risk.where(F.col("model") == model),
+            extra=dict(self.extra),
+        )
+
 
 def _mix64(x: np.ndarray) -> np.ndarray:
     """splitmix64 finaliser: a fast, well-spread 64-bit hash of unsigned integers."""
@@ -84,13 +109,41 @@ def bootstrap_weights(seed: int, model: np.ndarray, keys: np.ndarray, n_trees: i
     return np.searchsorted(_POISSON_CDF, u, side="right").astype(np.float64)
 
 
-def _candidate_features(seed: int, model_idx: int, tree: int, node: int, n_features: int, k: int) -> np.ndarray:
-    rng = np.random.default_rng([seed, model_idx, tree, node])
+def _candidate_features(seed: int, model: int, tree: int, node: int, n_features: int, k: int) -> np.ndarray:
+    rng = np.random.default_rng([seed, model, tree, node])
     return np.sort(rng.choice(n_features, size=min(k, n_features), replace=False))
 
 
-def _quantile_edges(df: DataFrame, value: F.Column, probs: list[float]) -> list:
-    return df.agg(F.percentile_approx(value, probs, 10_000)).first()[0]
+def _quantiles(values: F.Column, n: int) -> F.Column:
+    """``n`` evenly spaced quantiles, smallest and largest value included."""
+    return F.array_distinct(F.percentile_approx(values, [i / (n - 1) for i in range(n)], 10_000))
+
+
+def _thresholds(base: DataFrame, models: list[int], n_features: int, bins: int) -> list[list[np.ndarray]]:
+    """Split thresholds per model and feature, each midway between two neighbouring values."""
+    values = base.select("model", F.posexplode("x").alias("feature", "value"))
+    edges = values.distinct().groupBy("model", "feature").agg(_quantiles(F.col("value"), bins).alias("edges"))
+    # A bin reaches from one edge (excluded) to the next. One row per model and feature is broadcast.
+    slot = F.size(F.filter("edges", lambda e: e < F.col("value")))
+    lows = (
+        values.join(F.broadcast(edges), ["model", "feature"])
+        .select("model", "feature", "value", slot.alias("slot"), F.get("edges", slot - 1).alias("below"))
+        .where("slot > 0")
+        .groupBy("model", "feature", "slot")
+        .agg(F.min("value").alias("above"), F.min("below").alias("below"))
+    )
+    found = {(m, f): [] for m in models for f in range(n_features)}
+    for r in lows.collect():
+        middle = r["below"] + (r["above"] - r["below"]) / 2
+        found[r["model"], r["feature"]].append(middle if middle < r["above"] else r["below"])
+    return [[np.array(sorted(found[m, f]), dtype=np.float64) for f in range(n_features)] for m in models]
+
+
+def _time_edges(base: DataFrame, models: list[int], bins: int) -> list[np.ndarray]:
+    """Grid of event times per model."""
+    times = base.where("event = 1").select("model", "time").distinct()
+    found = {r[0]: r[1] for r in times.groupBy("model").agg(_quantiles(F.col("time"), bins)).collect()}
+    return [np.array(found.get(m, [0.0]), dtype=np.float64) for m in models]
 
 
 def _route(x: np.ndarray, model_idx: np.ndarray, feat: np.ndarray, value: np.ndarray, depth: int) -> np.ndarray:
@@ -135,21 +188,8 @@ def fit_forest(
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     base = base.repartition(parts, "key").checkpoint(eager=True)
 
-    # Candidate thresholds per (model, feature) and the event-time grid per model.
-    fprobs = [i / params.feature_bins for i in range(1, params.feature_bins)]
-    tprobs = [i / (params.time_bins - 1) for i in range(params.time_bins)]
-    fq = base.groupBy("model").agg(
-        *[F.percentile_approx(F.col("x")[j], fprobs, 10_000).alias(f"f{j}") for j in range(n_feat)],
-        F.percentile_approx(F.when(F.col("event") == 1, F.col("time")), tprobs, 10_000).alias("t"),
-    ).collect()
-    thresholds = [[None] * n_feat for _ in models]
-    time_edges = [None] * n_models
-    for r in fq:
-        mi = model_pos[r["model"]]
-        for j in range(n_feat):
-            thresholds[mi][j] = np.unique(np.asarray(r[f"f{j}"], dtype=np.float64))
-        te = r["t"]
-        time_edges[mi] = np.unique(np.asarray(te if te else [0.0], dtype=np.float64))
+    thresholds = _thresholds(base, models, n_feat, params.feature_bins)
+    time_edges = _time_edges(base, models, params.time_bins)
     n_fbins = max(len(t) for row in thresholds for t in row) + 1
     n_tbins = max(len(t) for t in time_edges) + 1
 
@@ -183,10 +223,19 @@ def fit_forest(
             break
         cand = np.zeros((n_models, n_trees, max_nodes, k_feat), dtype=np.int64)
         for mi, t, nd in zip(*np.nonzero(active)):
-            c = _candidate_features(seed, mi, t, nd, n_feat, k_feat)
+            c = _candidate_features(seed, models[mi], t, nd, n_feat, k_feat)
             cand[mi, t, nd, : len(c)] = c
         state_b = sc.broadcast((feat, value, active, cand))
-        last_level = False
+
+        def summed(parts):
+            g = pd.concat(parts).groupby(level=0).sum()
+            codes = g.index.to_numpy().astype(np.int64)
+            return pd.DataFrame({
+                "node_key": codes // n_cells_node,
+                "cell": codes % n_cells_node,
+                "w": g["w"].to_numpy(),
+                "we": g["we"].to_numpy(),
+            })
 
         def histogram(batches, depth=depth):
             f_arr, v_arr, act, cnd = state_b.value
@@ -228,18 +277,11 @@ def fit_forest(
                     frame = pd.DataFrame({"code": code, "w": ww, "we": ww * ev})
                     parts.append(frame.groupby("code", sort=False).sum())
                     pending += len(parts[-1])
-                    if pending > 4_000_000:
-                        parts = [pd.concat(parts).groupby(level=0).sum()]
-                        pending = len(parts[0])
+                    if pending > HISTOGRAM_CELLS:
+                        yield summed(parts)
+                        parts, pending = [], 0
             if parts:
-                g = pd.concat(parts).groupby(level=0).sum()
-                codes = g.index.to_numpy().astype(np.int64)
-                yield pd.DataFrame({
-                    "node_key": codes // n_cells_node,
-                    "cell": codes % n_cells_node,
-                    "w": g["w"].to_numpy(),
-                    "we": g["we"].to_numpy(),
-                })
+                yield summed(parts)
 
         def best_split(pdf: pd.DataFrame) -> pd.DataFrame:
             nk = int(pdf["node_key"].iloc[0])
@@ -253,7 +295,7 @@ def fit_forest(
             he = he.reshape(k_feat, n_fbins, n_tbins)
             total = hw[0].sum()
             none = pd.DataFrame({"node_key": [nk], "feature": [-1], "bin": [-1], "stat": [np.nan]})
-            if last_level or total < min_split:
+            if total < min_split:
                 return none
             n_k = hw[0].sum(axis=0)[::-1].cumsum()[::-1]
             d_k = he[0].sum(axis=0)
@@ -261,7 +303,7 @@ def fit_forest(
             if not ok_t.any():
                 return none
             best = (-1.0, None, None)
-            cands = _candidate_features(seed, mi, t, nd, n_feat, k_feat)
+            cands = _candidate_features(seed, models[mi], t, nd, n_feat, k_feat)
             for j, f_idx in enumerate(cands):
                 lw = hw[j].cumsum(axis=0)
                 le = he[j].cumsum(axis=0)
@@ -305,61 +347,52 @@ def fit_forest(
     thr_b.unpersist()
     tedge_b.unpersist()
     forest = Forest(params, list(features), models, feat, value)
-    _fit_leaves(spark, forest, base, model_pos)
+    _fit_leaves(spark, forest, base)
     return forest
 
 
-def route_rows(spark: SparkSession, forest: Forest, rows: DataFrame, key: str = "key", model_col: str = "model",
-               with_weights: bool = False) -> DataFrame:
-    """(model, key, tree, leaf[, weight]) for every row and tree; rows carry ``x`` as an array of features."""
-    sc = spark.sparkContext
-    arrays = sc.broadcast((forest.split_feature, forest.split_value))
+def _reached(spark: SparkSession, forest: Forest) -> Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]:
+    """A function for tasks: position of each row's model, and the leaf it reaches in every tree."""
+    arrays = spark.sparkContext.broadcast((forest.split_feature, forest.split_value))
     model_pos = {m: i for i, m in enumerate(forest.models)}
     depth = forest.params.max_depth
-    n_trees = forest.params.n_trees
-    seed = forest.params.seed
-    bootstrap = forest.params.bootstrap
-    fields = [
-        T.StructField("model", T.IntegerType()),
-        T.StructField("key", T.LongType()),
-        T.StructField("tree", T.IntegerType()),
-        T.StructField("leaf", T.IntegerType()),
-    ]
-    if with_weights:
-        fields.append(T.StructField("weight", T.DoubleType()))
-    schema = T.StructType(fields)
-
-    def route(batches):
-        f_arr, v_arr = arrays.value
+
+    def reached(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        at = np.array([model_pos[m] for m in pdf["model"]], dtype=np.int64)
+        return at, _route(np.stack(pdf["x"].to_numpy()), at, *arrays.value, depth)
+
+    return reached
+
+
+def _leaf_members(spark: SparkSession, forest: Forest, base: DataFrame) -> DataFrame:
+    """(model, tree, leaf, time, event, weight) for every training row and tree that drew it."""
+    reached = _reached(spark, forest)
+    n_trees, seed, bootstrap = forest.params.n_trees, forest.params.seed, forest.params.bootstrap
+
+    def members(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.stack(pdf["x"].to_numpy())
-            models = pdf[model_col].to_numpy()
-            mi = np.array([model_pos[m] for m in models], dtype=np.int64)
-            leaf = _route(x, mi, f_arr, v_arr, depth)
+            _, leaf = reached(pdf)
             n = len(pdf)
-            out = {
-                "model": np.repeat(models, n_trees).astype(np.int32),
-                "key": np.repeat(pdf[key].to_numpy(), n_trees).astype(np.int64),
-                "tree": np.tile(np.arange(n_trees, dtype=np.int32), n),
-                "leaf": leaf.reshape(-1).astype(np.int32),
-            }
-            if with_weights:
-                w = bootstrap_weights(seed, models, pdf[key].to_numpy(), n_trees) if bootstrap else np.ones((n, n_trees))
-                out["weight"] = w.reshape(-1)
-            frame = pd.DataFrame(out)
-            if with_weights:
-                frame = frame[frame["weight"] > 0]
-            yield frame
-
-    return rows.select(F.col(model_col), F.col(key), "x").mapInPandas(route, schema)
-
-
-def _fit_leaves(spark: SparkSession, forest: Forest, base: DataFrame, model_pos: dict) -> None:
+            w = bootstrap_weights(seed, pdf["model"].to_numpy(), pdf["key"].to_numpy(), n_trees) if bootstrap \
+                else np.ones((n, n_trees))
+            row, tree = np.nonzero(w > 0)
+            yield pd.DataFrame({
+                "model": pdf["model"].to_numpy()[row],
+                "tree": tree.astype(np.int32),
+                "leaf": leaf[row, tree].astype(np.int32),
+                "time": pdf["time"].to_numpy()[row],
+                "event": pdf["event"].to_numpy()[row],
+                "weight": w[row, tree],
+            })
+
+    return base.mapInPandas(members, "model int, tree int, leaf int, time double, event int, weight double")
+
+
+def _fit_leaves(spark: SparkSession, forest: Forest, base: DataFrame) -> None:
     """Weighted leaf curves on the original times, and each leaf's risk score."""
-    routed = route_rows(spark, forest, base, with_weights=True)
-    members = routed.join(base.select("model", "key", "time", "event"), ["model", "key"], "inner")
+    members = _leaf_members(spark, forest, base)
     group = ["model", "tree", "leaf"]
     risk = risk_table(members, group, weight_col="weight")
     curves = nelson_aalen(kaplan_meier(risk, group), group).checkpoint(eager=True)
@@ -378,50 +411,152 @@ def _fit_leaves(spark: SparkSession, forest: Forest, base: DataFrame, model_pos:
     ).checkpoint(eager=True)
 
 
-def with_feature_array(rows: DataFrame, features: list[str]) -> DataFrame:
-    return rows.withColumn("x", F.array(*[F.col(c).cast("double") for c in features]))
+def _prediction_rows(rows: DataFrame, key: str, carry: list[str]) -> tuple[DataFrame, str]:
+    """Rows with model, key, x and the carried columns, and the DDL of all but x."""
+    taken = rows.select(F.col("model").cast("int").alias("model"), F.col(key).cast("long").alias("key"), "x", *carry)
+    return taken, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in taken.schema if f.name != "x")
+
+
+def predict_risk(spark: SparkSession, forest: Forest, rows: DataFrame, key: str = "restaurant_id",
+                 carry: list[str] | None = None) -> DataFrame:
+    """(model, key, carried columns, risk): the mean over trees of the leaf risk each row reaches."""
+    taken, ddl = _prediction_rows(rows, key, carry or [])
+    leaf_risk = forest.leaf_risk.toPandas()  # one row per leaf
+    table = np.zeros(forest.split_feature.shape)
+    table[np.searchsorted(forest.models, leaf_risk["model"]), leaf_risk["tree"], leaf_risk["leaf"]] = leaf_risk["risk"]
+    shared, reached = spark.sparkContext.broadcast(table), _reached(spark, forest)
+
+    def risks(batches):
+        for pdf in batches:
+            if not pdf.empty:
+                at, leaf = reached(pdf)
+                risk = shared.value[at[:, None], np.arange(leaf.shape[1])[None, :], leaf].mean(axis=1)
+                yield pdf.drop(columns="x").assign(risk=risk)
+
+    return taken.mapInPandas(risks, f"{ddl}, risk double")
+
+
+@dataclass
+class CurveBlock:
+    """Values of all leaf curves at a run of times, for use in tasks."""
 
+    times: np.ndarray
+    until: float  # first time of the next block
+    leaf_no: np.ndarray  # [model, tree, node] row of ``values``
+    values: np.ndarray  # [leaf, time]
 
-def predict_risk(spark: SparkSession, forest: Forest, rows: DataFrame, key: str = "restaurant_id") -> DataFrame:
-    """(model, key, risk): the mean over trees of the leaf risk each row reaches."""
-    prepared = rows.select(F.col("model").cast("int").alias("model"), F.col(key).cast("long").alias("key"), "x")
-    routed = route_rows(spark, forest, prepared)
-    joined = routed.join(forest.leaf_risk, ["model", "tree", "leaf"], "left")
-    return joined.groupBy("model", "key").agg(F.avg(F.coalesce("risk", F.lit(0.0))).alias("risk"))
+
+def curve_blocks(spark: SparkSession, forest: Forest, grid: list[float]) -> Iterator[CurveBlock]:
+    """All leaf curves at the times of ``grid``, in blocks of bounded size."""
+    times = np.unique(np.asarray(grid, dtype=np.float64))
+    leaves = forest.leaf_risk.select("model", "tree", "leaf").toPandas()
+    n_leaves = len(leaves)
+    # Nodes that no training row reached keep the last row, which stays at 1.
+    leaf_no = np.full(forest.split_feature.shape, n_leaves, dtype=np.int32)
+    leaf_no[np.searchsorted(forest.models, leaves["model"]), leaves["tree"], leaves["leaf"]] = np.arange(n_leaves)
+
+    def first_time_at(batches):
+        for pdf in batches:
+            slot = np.searchsorted(times, pdf["time"].to_numpy(), side="left")
+            yield pdf.drop(columns="time").assign(slot=slot)[slot < len(times)]
+
+    # A curve only falls, so the value at a time is the smallest up to it.
+    steps = (
+        forest.leaves.where("events > 0")
+        .select("model", "tree", "leaf", "time", "survival")
+        .mapInPandas(first_time_at, "model int, tree int, leaf int, survival double, slot long")
+        .groupBy("model", "tree", "leaf", "slot")
+        .agg(F.min("survival").alias("survival"))
+        .checkpoint(eager=True)
+    )
+    width = min(CURVE_TIMES, max(1, CURVE_CELLS // (n_leaves + 1)))
+    for start in range(0, len(times), width):
+        stop = min(start + width, len(times))
+        slot = F.greatest("slot", F.lit(start)).alias("slot")
+        cells = steps.where(F.col("slot") < stop).groupBy("model", "tree", "leaf", slot).agg(F.min("survival").alias("s")).toPandas()
+        values = np.ones((n_leaves + 1, stop - start))
+        row = leaf_no[np.searchsorted(forest.models, cells["model"]), cells["tree"], cells["leaf"]]
+        values[row, cells["slot"] - start] = cells["s"]
+        until = float(times[stop]) if stop < len(times) else np.inf
+        yield CurveBlock(times[start:stop], until, leaf_no, np.minimum.accumulate(values, axis=1))
+
+
+def map_curves(spark: SparkSession, forest: Forest, rows: DataFrame, grid: list[float], schema: str,
+               summarise: Callable[[pd.DataFrame, np.ndarray, np.ndarray], pd.DataFrame],
+               key: str = "restaurant_id", carry: list[str] | None = None) -> DataFrame:
+    """What ``summarise(rows, times, survival)`` makes of each batch of rows and block of times.
+
+    ``survival`` has one line per row and one column per time: the mean over trees of the
+    leaf curves that the row reaches.
+    """
+    taken, _ = _prediction_rows(rows, key, carry or [])
+    reached = _reached(spark, forest)
+
+    def over(block: CurveBlock) -> DataFrame:
+        shared = spark.sparkContext.broadcast(block)
+
+        def curves(batches):
+            b = shared.value
+            for pdf in batches:
+                if not pdf.empty:
+                    at, leaf = reached(pdf)
+                    total = np.zeros((len(pdf), len(b.times)))
+                    for tree in range(leaf.shape[1]):
+                        total += b.values[b.leaf_no[at, tree, leaf[:, tree]]]
+                    yield summarise(pdf, b.times, np.clip(total / leaf.shape[1], 0.0, 1.0))
+
+        return taken.mapInPandas(curves, schema)
+
+    out = spark.createDataFrame([], schema)
+    for block in curve_blocks(spark, forest, grid):
+        out = out.unionByName(over(block))
+    return out
 
 
 def predict_curves(spark: SparkSession, forest: Forest, rows: DataFrame, grid: list[float],
                    key: str = "restaurant_id") -> DataFrame:
-    """(model, key, time, survival) at every grid time: the mean over trees of the leaf curves.
+    """(model, key, time, survival) at every grid time: the mean over trees of the leaf curves."""
+
+    def long(pdf: pd.DataFrame, times: np.ndarray, survival: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({
+            "model": np.repeat(pdf["model"].to_numpy(), len(times)),
+            "key": np.repeat(pdf["key"].to_numpy(), len(times)),
+            "time": np.tile(times, len(pdf)),
+            "survival": survival.reshape(-1),
+        })
+
+    return map_curves(spark, forest, rows, grid, "model int, key long, time double, survival double", long, key)
 
-    Each leaf curve is a list of downward steps; a row's mean curve is 1 plus the
-    running sum of its leaves' steps divided by the tree count, read at the grid.
+
+def survival_at(spark: SparkSession, forest: Forest, rows: DataFrame, at: str, grid: list[float],
+                key: str = "restaurant_id", carry: list[str] | None = None) -> DataFrame:
+    """(model, key, ``at``, carried columns, survival): each row's curve at its own time, with one look-up per row and tree.
+
+    ``grid`` holds the training event times, where curves step; before the first a curve is 1.
     """
-    n_trees = forest.params.n_trees
-    prepared = rows.select(F.col("model").cast("int").alias("model"), F.col(key).cast("long").alias("key"), "x")
-    routed = route_rows(spark, forest, prepared)
-    steps = forest.leaves.where(F.col("events") > 0).select(
-        "model", "tree", "leaf", "time", "survival",
-    )
-    # Step size: the curve value minus the value before it (1 before the first event time).
-    prev = grouped_scan(steps, ["model", "tree", "leaf"], ["time"], lags={"_before": "survival"})
-    deltas = prev.select(
-        "model", "tree", "leaf", "time", (F.col("survival") - F.coalesce("_before", F.lit(1.0))).alias("_d")
-    )
-    jumps = routed.join(deltas, ["model", "tree", "leaf"], "inner").groupBy("model", "key", "time").agg(
-        F.sum("_d").alias("_d")
-    )
-    points = prepared.select("model", "key").distinct().withColumn(
-        "time", F.explode(F.array(*[F.lit(float(g)) for g in grid]))
-    )
-    tagged = jumps.select("model", "key", "time", F.lit(0).alias("_pt"), "_d").unionByName(
-        points.select("model", "key", "time", F.lit(1).alias("_pt"), F.lit(0.0).alias("_d"))
-    )
-    scanned = grouped_scan(tagged, ["model", "key"], ["time", "_pt"], sums={"_cum": "_d"})
-    return scanned.where(F.col("_pt") == 1).select(
-        "model", "key", "time",
-        F.least(F.greatest(F.lit(1.0) + F.col("_cum") / F.lit(float(n_trees)), F.lit(0.0)), F.lit(1.0)).alias("survival"),
-    )
+    taken, ddl = _prediction_rows(rows, key, [at, *(carry or [])])
+    reached = _reached(spark, forest)
+
+    def over(block: CurveBlock) -> DataFrame:
+        shared = spark.sparkContext.broadcast(block)
+
+        def values(batches):
+            b = shared.value
+            for pdf in batches:
+                if not pdf.empty:
+                    m, leaf = reached(pdf)
+                    column = np.searchsorted(b.times, pdf[at].to_numpy(), side="right") - 1
+                    row = b.leaf_no[m[:, None], np.arange(leaf.shape[1])[None, :], leaf]
+                    yield pdf.drop(columns="x").assign(survival=b.values[row, column[:, None]].mean(axis=1))
+
+        inside = taken.where((F.col(at) >= float(block.times[0])) & (F.col(at) < F.lit(float(block.until))))
+        return inside.mapInPandas(values, f"{ddl}, survival double")
+
+    early = F.col(at) < float(min(grid)) if grid else F.lit(True)
+    out = taken.where(early).drop("x").withColumn("survival", F.lit(1.0))
+    for block in curve_blocks(spark, forest, grid) if grid else ():
+        out = out.unionByName(over(block))
+    return out
 
 
 def node_table(spark: SparkSession, forest: Forest) -> DataFrame:

@@ -18,10 +18,12 @@ from tenure.operators.forest import (
     ForestParams,
     fit_forest,
     load_forest,
+    map_curves,
     node_table,
     predict_curves,
     predict_risk,
     save_forest,
+    survival_at,
 )
 from tenure.operators.prepare import MeanImputer, PopulationScaler, survival_target
 from tenure.operators.profile import global_position
@@ -43,18 +45,16 @@ def _valid_rows(features: DataFrame) -> DataFrame:
     return valid.join(features.select("restaurant_id", *MODEL_FEATURES), "restaurant_id")
 
 
-def fold_frames(rows: DataFrame, k: int = FOLDS, seed: int = FOLD_SEED, full_model: bool = True):
+def fold_frames(rows: DataFrame, k: int = FOLDS, seed: int = FOLD_SEED):
     """Training and test frames of every fold, prepared with that fold's own statistics.
 
-    Each row is training data for the k-1 folds it is not in (and for the full model,
-    id ``k``). Means and population deviations of every model come from one grouped
+    Each row is training data for the k-1 folds it is not in. Means and population deviations of every model come from one grouped
     aggregation; a mean-imputed column keeps its mean, and its deviation shrinks by
     sqrt(non-null share). Returns (train, test) with model, restaurant_id, x, time, event.
     """
     folds = kfold_assign(rows, "restaurant_id", k, seed)
     tagged = rows.join(folds, "restaurant_id").checkpoint(eager=True)
-    ids = [F.lit(m) for m in range(k)] + ([F.lit(k)] if full_model else [])
-    train = tagged.withColumn("model", F.explode(F.filter(F.array(*ids), lambda m: m != F.col("fold"))))
+    train = tagged.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))).where("model != fold")
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in MODEL_FEATURES:
         v = F.col(c).cast("double")
@@ -94,17 +94,16 @@ def _fit(spark, train: DataFrame, params: ForestParams = FOREST):
     ), MODEL_FEATURES, params)
 
 
-def _validated(spark, data_dir, params=FOREST, full_model=False):
+def _validated(spark, data_dir, params=FOREST):
     rows = _valid_rows(inputs.features(spark, data_dir))
-    train, test = fold_frames(rows, full_model=full_model)
+    train, test = fold_frames(rows)
     train, test = train.checkpoint(eager=True), test.checkpoint(eager=True)
     forest = _fit(spark, train, params)
     return forest, train, test
 
 
 def fold_scores(spark, forest, test: DataFrame) -> DataFrame:
-    risk = predict_risk(spark, forest, test)
-    scored = risk.join(test.select("model", F.col("restaurant_id").cast("long").alias("key"), "time", "event"), ["model", "key"])
+    scored = predict_risk(spark, forest, test, carry=["time", "event"])
     c = concordance(scored, ["model"], risk_col="risk")
     sizes = test.groupBy("model").agg(F.count(F.lit(1)).alias("test_rows"))
     return sizes.join(c, "model", "left").select(F.col("model").cast("int").alias("fold"), "test_rows", "c_index")
@@ -169,21 +168,29 @@ def forest_brier_scores(spark, forest, train: DataFrame, test: DataFrame, model:
     grid, start = _horizons(train, test)
     if not grid:
         return spark.createDataFrame([], "horizon double, brier double")
-    curves = predict_curves(spark, forest, test, grid).where(F.col("model") == model)
     free = F.col("at_risk") - F.col("events")
     g_factors = risk_table(train, []).select(
         "time", F.when(free > 0, F.lit(1.0) - F.col("censored") / free).otherwise(1.0).alias("_f")
     ).checkpoint(eager=True)
     h_points = spark.createDataFrame([(float(h),) for h in grid], "time double")
-    g_h = value_at_points(g_factors, h_points, [], "_f", "g_h").withColumnRenamed("time", "horizon")
-    t_rows = test.select(F.col("restaurant_id").cast("long").alias("key"), "time", F.col("event").cast("boolean").alias("event"))
-    g_t = value_at_points(g_factors, t_rows, [], "_f", "g_t").withColumnRenamed("time", "t_obs")
-    joined = curves.withColumnRenamed("time", "horizon").join(g_t, "key").join(F.broadcast(g_h), "horizon")
-    s, h, t = F.col("survival"), F.col("horizon"), F.col("t_obs")
-    term = F.when(F.col("event") & (t <= h), F.when(F.col("g_t") > 0, s * s / F.col("g_t")).otherwise(0.0)).when(
-        t > h, F.when(F.col("g_h") > 0, (1 - s) * (1 - s) / F.col("g_h")).otherwise(0.0)
-    ).otherwise(0.0)
-    return joined.groupBy("horizon").agg(F.avg(term).alias("brier"))
+    # One value per whole-day horizon.
+    g_h = {r["time"]: r["g_h"] for r in value_at_points(g_factors, h_points, [], "_f", "g_h").collect()}
+    rows = test.select("model", "restaurant_id", "x", "time", F.col("event").cast("boolean").alias("event"))
+    rows = value_at_points(g_factors, rows, [], "_f", "g_t").checkpoint(eager=True)
+
+    def terms(pdf: pd.DataFrame, times: np.ndarray, s: np.ndarray) -> pd.DataFrame:
+        """Sum of the score's terms over a batch of rows, per horizon."""
+        t, g_t = pdf["time"].to_numpy()[:, None], pdf["g_t"].to_numpy()[:, None]
+        g = np.array([g_h[h] for h in times])[None, :]
+        failed = pdf["event"].to_numpy(dtype=bool)[:, None] & (t <= times) & (g_t > 0)
+        alive = (t > times) & (g > 0)
+        total = np.where(failed, s * s / np.where(g_t > 0, g_t, 1.0), 0.0)
+        total += np.where(alive, (1 - s) ** 2 / np.where(g > 0, g, 1.0), 0.0)
+        return pd.DataFrame({"horizon": times, "total": total.sum(axis=0), "n": len(pdf)})
+
+    sums = map_curves(spark, forest.only(model), rows, grid, "horizon double, total double, n long", terms,
+                      carry=["time", "event", "g_t"])
+    return sums.groupBy("horizon").agg((F.sum("total") / F.sum("n")).alias("brier"))
 
 
 def forest_brier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +217,6 @@ def permuted_copies(test: DataFrame, n_features: int, repeats: int, seed: int) -
     x = F.transform("x", lambda v, i: F.when(i == F.col("feature"), F.col("_donor")).otherwise(v))
     return out.select(
         "feature", "repeat", "restaurant_id", "time", "event", x.alias("x"),
-        F.xxhash64("feature", "repeat", "restaurant_id").alias("_rid"),
     )
 
 
@@ -223,13 +229,11 @@ def grouped_scan_positions(df: DataFrame) -> DataFrame:
 
 def importance_table(spark, forest, test: DataFrame, model: int, repeats=IMPORTANCE_REPEATS, seed=IMPORTANCE_SEED):
     """Mean and deviation over repeats of the concordance drop when each feature is shuffled."""
-    base_risk = predict_risk(spark, forest, test.withColumn("model", F.lit(model)))
-    scored = base_risk.join(test.select(F.col("restaurant_id").cast("long").alias("key"), "time", "event"), "key")
+    forest = forest.only(model)
+    scored = predict_risk(spark, forest, test.withColumn("model", F.lit(model)), carry=["time", "event"])
     base_c = concordance(scored.withColumn("g", F.lit(0)), ["g"], risk_col="risk").first()["c_index"]
-    perm = permuted_copies(test, len(MODEL_FEATURES), repeats, seed).checkpoint(eager=True)
-    routed = perm.select(F.lit(model).alias("model"), F.col("_rid").alias("restaurant_id"), "x")
-    risk = predict_risk(spark, forest, routed).select(F.col("key").alias("_rid"), "risk")
-    scored_p = perm.join(risk, "_rid").select("feature", "repeat", "time", "event", "risk")
+    perm = permuted_copies(test, len(MODEL_FEATURES), repeats, seed).withColumn("model", F.lit(model))
+    scored_p = predict_risk(spark, forest, perm, carry=["feature", "repeat", "time", "event"])
     c = concordance(scored_p, ["feature", "repeat"], risk_col="risk")
     drops = c.select("feature", "repeat", (F.lit(base_c) - F.col("c_index")).alias("drop"))
     names = spark.createDataFrame(list(enumerate(MODEL_FEATURES)), "feature int, name string")
@@ -355,18 +359,24 @@ def save_model(folder: str, imputer, scaler, forest, model_id: int) -> None:
     PipelineModel(stages=[imputer, scaler]).write().save(f"{folder}/preparation")
     forest.extra["scoring_model"] = model_id
     forest.extra["features"] = MODEL_FEATURES
-    save_forest(forest, f"{folder}/forest")
+    save_forest(forest.only(model_id), f"{folder}/forest")
 
 
 def load_model(spark, folder: str):
     return PipelineModel.load(f"{folder}/preparation"), load_forest(spark, f"{folder}/forest")
 
 
+def with_model_inputs(prepared: DataFrame, model_id: int) -> DataFrame:
+    """Prepared rows with the model id and the feature array that forests read."""
+    return prepared.withColumn("model", F.lit(model_id)).withColumn("x", F.array(*MODEL_FEATURES))
+
+
 def train_final_model(spark: SparkSession, data_dir: str, folder: str, params: ForestParams = FOREST, validate: bool = False):
     """Holdout, preparation and forest fit on every non-holdout row; artefacts written under ``folder``.
 
-    With ``validate`` the five fold forests grow in the same passes as the final one.
-    Returns (forest, fold train frame, fold test frame, training target rows).
+    The final forest (model id ``FOLDS``) learns from values that the saved imputer and scaler
+    made, as scoring does. With ``validate`` the five fold forests grow in the same passes.
+    Returns (forest, train frame of all models, fold test frame, training target rows).
     """
     features = inputs.features(spark, data_dir)
     flagged = split_holdout(features).checkpoint(eager=True)
@@ -376,14 +386,12 @@ def train_final_model(spark: SparkSession, data_dir: str, folder: str, params: F
     imputer = MeanImputer(inputCols=MODEL_FEATURES).fit(rows)
     imputed = imputer.transform(rows)
     scaler = PopulationScaler(inputCols=MODEL_FEATURES).fit(imputed)
+    train = with_model_inputs(scaler.transform(imputed), FOLDS).select("model", "restaurant_id", "x", "time", "event")
+    test = None
     if validate:
-        train, test = fold_frames(rows, full_model=True)
-        train, test = train.checkpoint(eager=True), test.checkpoint(eager=True)
-    else:
-        final = scaler.transform(imputed).withColumn("model", F.lit(FOLDS)).withColumn(
-            "x", F.array(*[F.col(c) for c in MODEL_FEATURES])
-        )
-        train, test = final.select("model", "restaurant_id", "x", "time", "event").checkpoint(eager=True), None
+        folds, test = fold_frames(rows)
+        train, test = train.unionByName(folds.drop("fold")), test.checkpoint(eager=True)
+    train = train.checkpoint(eager=True)
     forest = _fit(spark, train, params)
     save_model(f"{folder}/model", imputer, scaler, forest, FOLDS)
     return forest, train, test, rows
@@ -393,7 +401,7 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job: holdout, five-fold validation, saved model and last-fold Brier score."""
     folder = shared_dir(spark, "churn_model")
     forest, train, test, rows = train_final_model(spark, data_dir, folder, validate=True)
-    per_fold = fold_scores(spark, forest, test.where(F.col("model") < FOLDS)).collect()
+    per_fold = fold_scores(spark, forest, test).collect()
     last = FOLDS - 1
     scores = forest_brier_scores(spark, forest, train.where(F.col("model") == last), test.where(F.col("model") == last), last)
     scores = scores.checkpoint(eager=True)
@@ -408,6 +416,11 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(metrics, "metric string, value double")
 
 
+def event_times(forest) -> list[float]:
+    """Distinct event times of the training rows that the forest's trees drew."""
+    return forest.leaves.where("events > 0").select("time").distinct().toPandas()["time"].tolist()
+
+
 def score_holdout(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Read the holdout CSV and the saved model, predict curves at the training event times.
 
@@ -416,12 +429,8 @@ def score_holdout(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
     holdout = read_csv(spark, f"{folder}/holdout_csv", HOLDOUT_SCHEMA)
     preparation, forest = load_model(spark, f"{folder}/model")
     model_id = int(forest.extra["scoring_model"])
-    prepared = preparation.transform(holdout.select("restaurant_id", *MODEL_FEATURES)).withColumn(
-        "x", F.array(*[F.col(c) for c in MODEL_FEATURES])
-    ).withColumn("model", F.lit(model_id))
-    times = [r[0] for r in forest.leaves.where((F.col("model") == model_id) & (F.col("tree") >= 0))
-             .where(F.col("events") > 0).select("time").distinct().orderBy("time").collect()]
-    curves = predict_curves(spark, forest, prepared, times)
+    prepared = with_model_inputs(preparation.transform(holdout.select("restaurant_id", *MODEL_FEATURES)), model_id)
+    curves = predict_curves(spark, forest, prepared, event_times(forest))
     named = curves.join(holdout.select(F.col("restaurant_id").alias("key"), "fantasy_name"), "key").select(
         F.col("key").alias("restaurant_id"), "fantasy_name", "time", "survival"
     )
@@ -429,10 +438,13 @@ def score_holdout(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 
 
 def write_scores(curves: DataFrame, prepared: DataFrame, folder: str) -> None:
-    """Wide predictions, one ``Day_<time>`` column per time with seven decimals, and the scored inputs."""
+    """Wide predictions, one ``Day_<time>`` column per time with seven decimals, and the scored inputs.
+
+    Times that agree in seven decimals share a column, which holds the curve after the last of them.
+    """
     labelled = curves.withColumn("label", F.format_string("Day_%.7f", F.col("time")))
-    labels = [r[0] for r in labelled.select("label", "time").distinct().orderBy("time").collect()]
-    wide = labelled.groupBy("restaurant_id", "fantasy_name").pivot("label", labels).agg(F.first("survival"))
+    labels = [r[0] for r in labelled.groupBy("label").agg(F.min("time").alias("time")).orderBy("time").collect()]
+    wide = labelled.groupBy("restaurant_id", "fantasy_name").pivot("label", labels).agg(F.min("survival"))
     wide.write.mode("errorifexists").parquet(f"{folder}/predictions_wide")
     prepared.drop("x").write.mode("errorifexists").parquet(f"{folder}/scored_inputs")
 
@@ -464,9 +476,42 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     forest, _, _, _ = train_final_model(spark, data_dir, folder)
     holdout = read_csv(spark, f"{folder}/holdout_csv", HOLDOUT_SCHEMA)
     preparation, loaded = load_model(spark, f"{folder}/model")
-    prepared = preparation.transform(holdout.select("restaurant_id", *MODEL_FEATURES)).withColumn(
-        "x", F.array(*[F.col(c) for c in MODEL_FEATURES])
-    ).withColumn("model", F.lit(FOLDS))
+    prepared = with_model_inputs(preparation.transform(holdout.select("restaurant_id", *MODEL_FEATURES)), FOLDS)
     before = predict_risk(spark, forest, prepared).select("key", F.col("risk").alias("risk_fitted"))
     after = predict_risk(spark, loaded, prepared).select("key", F.col("risk").alias("risk_loaded"))
     return before.join(after, "key").select(F.col("key").alias("restaurant_id"), "risk_fitted", "risk_loaded")
+
+
+def customers_at_risk(spark: SparkSession, features: DataFrame, folder: str, days: float = 210.0) -> DataFrame:
+    """Chance that each present customer cancels within ``days``, by the model saved under ``folder``.
+
+    ``survival_now`` is the predicted curve at the customer's age; ``cancel_risk`` is the share of
+    it that is lost ``days`` later, NULL where the curve has already reached 0.
+    """
+    preparation, forest = load_model(spark, f"{folder}/model")
+    valid, _ = survival_target(features.where("is_deleted = 0"))
+    rows = features.join(valid.select("restaurant_id"), "restaurant_id", "left_semi")
+    # Two points on each curve: today and the horizon.
+    ages = F.explode(F.array(F.lit(0.0), F.lit(float(days)))).alias("ahead")
+    points = with_model_inputs(
+        preparation.transform(rows.select("restaurant_id", "survival_days", *MODEL_FEATURES)), int(forest.extra["scoring_model"])
+    ).select("model", "restaurant_id", "x", "survival_days", ages)
+    points = points.withColumn("age", F.col("survival_days") + F.col("ahead")).checkpoint(eager=True)
+    read = survival_at(spark, forest, points, "age", event_times(forest), carry=["ahead"])
+    pairs = read.groupBy(F.col("key").alias("restaurant_id")).agg(
+        F.max(F.when(F.col("ahead") == 0, F.col("survival"))).alias("survival_now"),
+        F.max(F.when(F.col("ahead") > 0, F.col("survival"))).alias("_later"),
+    )
+    risk = F.when(F.col("survival_now") > 0, F.lit(1.0) - F.col("_later") / F.col("survival_now"))
+    return rows.join(pairs, "restaurant_id").select(
+        "restaurant_id", "fantasy_name", "mrr", "survival_days", "survival_now", risk.alias("cancel_risk")
+    )
+
+
+def score_active_restaurants(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Who is likely to cancel within 210 days, by the model in ``folder``; without one, a model is trained first."""
+    if folder is None:
+        folder = shared_dir(spark, "churn_model")
+        train_final_model(spark, data_dir, folder)
+    scores = customers_at_risk(spark, inputs.features(spark, data_dir), folder)
+    return spark.read.parquet(write_version(scores, f"{shared_dir(spark, 'customer_scores')}/scores"))

@@ -10,7 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenure.operators.concordance import concordance
-from tenure.operators.forest import ForestParams, fit_forest, load_forest, predict_curves, predict_risk, save_forest
+from tenure.operators.forest import (
+    ForestParams,
+    fit_forest,
+    load_forest,
+    predict_curves,
+    predict_risk,
+    save_forest,
+    survival_at,
+)
+from tenure.plans import inputs, model
 from tenure.plans.model import exact_best_split
 
 FEATURES = [f"x{i}" for i in range(6)]
@@ -68,3 +77,70 @@ def test_exact_root_split_on_trial_data():
     assert out["threshold"] == 0.0
     assert out["statistic"] == pytest.approx(4.097919, abs=1e-5)
     assert (out["left_rows"], out["right_rows"]) == (21, 21)
+
+
+@pytest.mark.parametrize("rare", [0.0, 1.0])
+def test_a_rare_flag_that_decides_survival_is_split_first(spark, rare):
+    n = 2000
+    few = np.arange(n) % 100 == 0
+    pdf = pd.DataFrame({
+        "restaurant_id": np.arange(n), "model": 0, "noise": np.random.default_rng(3).random(n),
+        "flag": np.where(few, rare, 1 - rare), "time": np.where(few, 1.0, 100.0) + np.arange(n) / n, "event": True,
+    })
+    params = ForestParams(n_trees=5, max_depth=1, max_features=2)
+    forest = fit_forest(spark, spark.createDataFrame(pdf), ["noise", "flag"], params)
+    assert (forest.split_feature[0, :, 0] == 1).all()
+    assert (forest.split_value[0, :, 0] == 0.5).all()
+
+
+def test_curves_are_means_of_leaf_curves(spark):
+    """Against leaf curves read by hand, with times before the first step, on steps and after the last."""
+    pdf = planted(300, 5).assign(model=0)
+    pdf["time"] = pdf["time"].round(2)
+    rows = spark.createDataFrame(pdf).withColumn("x", F.array(*FEATURES)).checkpoint()
+    forest = fit_forest(spark, rows, FEATURES, ForestParams(n_trees=3, max_depth=3))
+    leaves = forest.leaves.toPandas()
+    steps = sorted(leaves[leaves.events > 0].time.unique())
+    grid = [-1.0, steps[0], steps[5], (steps[5] + steps[6]) / 2, steps[-1] + 9]
+    got = predict_curves(spark, forest, rows.where("restaurant_id < 20"), grid).toPandas()
+    assert len(got) == 20 * len(grid)
+
+    def by_hand(x, at):
+        values = []
+        for tree in range(3):
+            node = 0
+            while forest.split_feature[0, tree, node] >= 0:
+                right = x[forest.split_feature[0, tree, node]] > forest.split_value[0, tree, node]
+                node = 2 * node + 1 + int(right)
+            curve = leaves[(leaves.tree == tree) & (leaves.leaf == node) & (leaves.time <= at)]
+            values.append(curve.sort_values("time").survival.iloc[-1] if len(curve) else 1.0)
+        return np.mean(values)
+
+    for r in got.itertuples():
+        assert r.survival == pytest.approx(by_hand(pdf.loc[r.key, FEATURES].to_numpy(float), r.time), abs=1e-12)
+    own = survival_at(spark, forest, rows.where("restaurant_id < 20"), "time", steps).toPandas()
+    assert len(own) == 20
+    for r in own.itertuples():
+        assert r.survival == pytest.approx(by_hand(pdf.loc[r.key, FEATURES].to_numpy(float), r.time), abs=1e-12)
+
+
+def test_saved_model_scores_like_the_trained_one(spark, small_dir, tmp_path):
+    params = ForestParams(n_trees=5, max_depth=4)
+    forest, train, test, rows = model.train_final_model(spark, small_dir, str(tmp_path), params, validate=True)
+    assert {r["fold"] for r in model.fold_scores(spark, forest, test).collect()} == set(range(model.FOLDS))
+    preparation, loaded = model.load_model(spark, f"{tmp_path}/model")
+    assert loaded.models == [model.FOLDS]
+    again = predict_risk(spark, loaded, model.with_model_inputs(preparation.transform(rows), model.FOLDS))
+    trained = predict_risk(spark, forest, train.where(F.col("model") == model.FOLDS))
+    risks = {r["key"]: r["risk"] for r in trained.collect()}
+    assert len(set(risks.values())) > 3
+    assert risks == {r["key"]: r["risk"] for r in again.collect()}
+
+    features = inputs.features(spark, small_dir)
+    scores = model.customers_at_risk(spark, features, str(tmp_path)).toPandas()
+    present = features.where("is_deleted = 0 and survival_days >= 0")
+    assert sorted(scores.restaurant_id) == sorted(r[0] for r in present.select("restaurant_id").collect())
+    assert scores.survival_now.between(0, 1).all() and scores.cancel_risk.dropna().between(0, 1).all()
+    last = max(model.event_times(loaded))
+    assert (scores[scores.survival_days >= last].cancel_risk.dropna() == 0).all()
+    assert (scores.cancel_risk > 0).any()
