@@ -215,6 +215,8 @@ def fit_forest(
         T.StructField("feature", T.IntegerType()),
         T.StructField("bin", T.IntegerType()),
         T.StructField("stat", T.DoubleType()),
+        T.StructField("left", T.DoubleType()),
+        T.StructField("right", T.DoubleType()),
     ])
     min_split, min_leaf = float(params.min_samples_split), float(params.min_samples_leaf)
 
@@ -294,7 +296,7 @@ def fit_forest(
             hw = hw.reshape(k_feat, n_fbins, n_tbins)
             he = he.reshape(k_feat, n_fbins, n_tbins)
             total = hw[0].sum()
-            none = pd.DataFrame({"node_key": [nk], "feature": [-1], "bin": [-1], "stat": [np.nan]})
+            none = pd.DataFrame({"node_key": [nk], "feature": [-1], "bin": [-1], "stat": [np.nan], "left": [0.0], "right": [0.0]})
             if total < min_split:
                 return none
             n_k = hw[0].sum(axis=0)[::-1].cumsum()[::-1]
@@ -302,7 +304,7 @@ def fit_forest(
             ok_t = (d_k > 0) & (n_k > 0)
             if not ok_t.any():
                 return none
-            best = (-1.0, None, None)
+            best = (-1.0, None, None, 0.0)
             cands = _candidate_features(seed, models[mi], t, nd, n_feat, k_feat)
             for j, f_idx in enumerate(cands):
                 lw = hw[j].cumsum(axis=0)
@@ -320,28 +322,28 @@ def fit_forest(
                 stat = np.where(valid, np.abs(obs_l - exp_l) / np.sqrt(np.where(var_l > 0, var_l, 1.0)), -1.0)
                 b = int(np.argmax(stat))
                 if stat[b] > best[0]:
-                    best = (float(stat[b]), int(f_idx), b)
+                    best = (float(stat[b]), int(f_idx), b, float(left_rows[b]))
             if best[1] is None or best[0] < 0:
                 return none
-            return pd.DataFrame({"node_key": [nk], "feature": [best[1]], "bin": [best[2]], "stat": [best[0]]})
+            return pd.DataFrame({"node_key": [nk], "feature": [best[1]], "bin": [best[2]], "stat": [best[0]],
+                                 "left": [best[3]], "right": [total - best[3]]})
 
         cells = base.mapInPandas(histogram, hist_schema).groupBy("node_key", "cell").agg(
             F.sum("w").alias("w"), F.sum("we").alias("we")
         )
-        winners = cells.groupBy("node_key").applyInPandas(best_split, split_schema).collect()
+        # Few bytes but much work: a fixed number of partitions keeps all cores searching.
+        winners = cells.repartition(parts, "node_key").groupBy("node_key").applyInPandas(best_split, split_schema).collect()
         state_b.unpersist()
         next_active = np.zeros_like(active)
-        decided = np.zeros_like(active)
         for r in winners:
             mi, rest = divmod(int(r["node_key"]), n_trees * max_nodes)
             t, nd = divmod(rest, max_nodes)
-            decided[mi, t, nd] = True
             if r["feature"] >= 0:
                 feat[mi, t, nd] = r["feature"]
                 value[mi, t, nd] = thresholds[mi][r["feature"]][r["bin"]]
                 if 2 * nd + 2 < max_nodes:
-                    next_active[mi, t, 2 * nd + 1] = True
-                    next_active[mi, t, 2 * nd + 2] = True
+                    next_active[mi, t, 2 * nd + 1] = r["left"] >= min_split
+                    next_active[mi, t, 2 * nd + 2] = r["right"] >= min_split
         active = next_active
 
     thr_b.unpersist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import math
 import os
@@ -26,6 +27,8 @@ def _norm(v):
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if type(v) is dt.date:
+        return dt.datetime.combine(v, dt.time())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return v.item()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tenure.plans import cohorts, evaluation, tables
+from tenure.plans import churn, cohorts, evaluation, tables
 from tenure.plans import sql as statements
 from tenure.streaming import activity
 
@@ -23,6 +23,7 @@ CASES = [
     (tables.lifetime_rank, "lifetime_rank"),
     (tables.null_profile, "null_profile"),
     (tables.survival_target, "survival_target"),
+    (churn.monthly_churn, "monthly_churn"),
     (cohorts.cohort_size, "cohort_size"),
     (cohorts.risk_table, "risk_table"),
     (cohorts.kaplan_meier, "kaplan_meier"),
