@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenure.functions.columns import calendar_years_back, flag01, fractional_days, population_dispersion
-from tenure.operators.skew import DEFAULT_ROWS_PER_TASK, broadcast_if_small, hot_key_join, hot_keys
+from tenure.operators.skew import DEFAULT_ROWS_PER_TASK, broadcast_if_small, hot_key_join, hot_keys, rows_with_keys
 
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1)
 
@@ -112,9 +112,13 @@ def last_activity(sessions: DataFrame) -> DataFrame:
     )
 
 
-def known_restaurant_sessions(sessions: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Sessions whose restaurant exists (a semi join: restaurant columns are never read)."""
-    return sessions.join(restaurants.select(F.col("id").alias("restaurant_id")), "restaurant_id", "left_semi")
+def at_known_restaurants(per_restaurant: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Rows of a per-restaurant table whose restaurant exists.
+
+    A restaurant's features depend on its own sessions only, so this check comes after
+    the aggregation, where every restaurant has one row.
+    """
+    return per_restaurant.join(restaurants.select(F.col("id").alias("restaurant_id")), "restaurant_id", "left_semi")
 
 
 def with_anchor(sessions: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
@@ -134,6 +138,43 @@ def with_anchor(sessions: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK)
     )
 
 
+def _weekly_sums(weeks: int, width_days: int, offset_hours: int) -> list[Column]:
+    """Aggregates over anchored sessions: whether any is paid, and revenue and paid sessions of each week."""
+    paid = F.col("total_service_price") > 0
+    sums = [F.max(paid.cast("int")).alias("_any_paid")]
+    for k in range(weeks):
+        hi = F.col("anchor") - F.make_dt_interval(F.lit(width_days * k), F.lit(offset_hours))
+        lo = F.col("anchor") - F.make_dt_interval(F.lit(width_days * (k + 1)), F.lit(offset_hours))
+        in_week = paid & F.col("created_at").between(lo, hi)
+        sums.append(F.coalesce(F.sum(F.when(in_week, F.col("total_service_price"))), F.lit(0)).alias(f"_rev{k}"))
+        sums.append(F.count_if(in_week).alias(f"_ses{k}"))
+    return sums
+
+
+def _weekly_features(weeks: int) -> list[Column]:
+    """The trailing-activity columns, from the result of ``_weekly_sums``."""
+    revenue = [F.col(f"_rev{k}").cast("double") for k in range(weeks)]
+    counts = [F.col(f"_ses{k}") for k in range(weeks)]
+    rev_var, rev_std = population_dispersion(revenue)
+    ses_var, ses_std = population_dispersion(counts)
+    return [
+        *[revenue[k].alias(f"revenue_w{k}") for k in range(weeks)],
+        rev_var.alias("revenue_var"),
+        rev_std.alias("revenue_std"),
+        *[counts[k].cast("long").alias(f"sessions_w{k}") for k in range(weeks)],
+        ses_var.alias("sessions_var"),
+        ses_std.alias("sessions_std"),
+    ]
+
+
+def _mean_amount(years: int) -> Column:
+    """Mean amount (>= 0) of anchored sessions in the closed calendar years up to the anchor."""
+    counted = (F.col("total_service_price") >= 0) & F.col("created_at").between(
+        calendar_years_back(F.col("anchor"), years), F.col("anchor")
+    )
+    return F.avg(F.when(counted, F.col("total_service_price").cast("double"))).alias("average_table_session")
+
+
 def trailing_activity(
     sessions: DataFrame,
     weeks: int = 3,
@@ -150,29 +191,8 @@ def trailing_activity(
     variance and deviation of the weekly values close the row. Revenue and counts
     come from one aggregation over one join.
     """
-    s = with_anchor(sessions, rows_per_task)
-    paid = F.col("total_service_price") > 0
-    aggs = [F.max(paid.cast("int")).alias("_any_paid")]
-    for k in range(weeks):
-        hi = F.col("anchor") - F.make_dt_interval(F.lit(width_days * k), F.lit(offset_hours))
-        lo = F.col("anchor") - F.make_dt_interval(F.lit(width_days * (k + 1)), F.lit(offset_hours))
-        in_week = paid & F.col("created_at").between(lo, hi)
-        aggs.append(F.coalesce(F.sum(F.when(in_week, F.col("total_service_price"))), F.lit(0)).alias(f"_rev{k}"))
-        aggs.append(F.count_if(in_week).alias(f"sessions_w{k}"))
-    agg = s.groupBy("restaurant_id").agg(*aggs).where(F.col("_any_paid") == 1)
-    revenue = [F.col(f"_rev{k}").cast("double") for k in range(weeks)]
-    counts = [F.col(f"sessions_w{k}") for k in range(weeks)]
-    rev_var, rev_std = population_dispersion(revenue)
-    ses_var, ses_std = population_dispersion(counts)
-    return agg.select(
-        "restaurant_id",
-        *[revenue[k].alias(f"revenue_w{k}") for k in range(weeks)],
-        rev_var.alias("revenue_var"),
-        rev_std.alias("revenue_std"),
-        *[F.col(f"sessions_w{k}").cast("long").alias(f"sessions_w{k}") for k in range(weeks)],
-        ses_var.alias("sessions_var"),
-        ses_std.alias("sessions_std"),
-    )
+    weekly = with_anchor(sessions, rows_per_task).groupBy("restaurant_id").agg(*_weekly_sums(weeks, width_days, offset_hours))
+    return weekly.where(F.col("_any_paid") == 1).select("restaurant_id", *_weekly_features(weeks))
 
 
 def trailing_revenue(sessions: DataFrame) -> DataFrame:
@@ -187,13 +207,25 @@ def trailing_sessions(sessions: DataFrame) -> DataFrame:
 
 def average_ticket(sessions: DataFrame, years: int = 1, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Mean amount (>= 0, NULL skipped) in the closed calendar year up to each restaurant's anchor."""
-    s = with_anchor(sessions, rows_per_task)
-    kept = s.where(
-        (F.col("total_service_price") >= 0)
-        & F.col("created_at").between(calendar_years_back(F.col("anchor"), years), F.col("anchor"))
-    )
-    return kept.groupBy("restaurant_id").agg(
-        F.avg(F.col("total_service_price").cast("double")).alias("average_table_session")
+    tickets = with_anchor(sessions, rows_per_task).groupBy("restaurant_id").agg(_mean_amount(years))
+    return tickets.where(F.col("average_table_session").isNotNull())
+
+
+def session_features(sessions: DataFrame, restaurants: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Trailing activity beside the average ticket, from one aggregation over one anchor join.
+
+    Trailing activity is NULL for ids without a paid session and for ids that are not in
+    ``restaurants``; an id with neither feature gets no row.
+    """
+    sums = with_anchor(sessions, rows_per_task).groupBy("restaurant_id").agg(*_weekly_sums(3, 7, 3), _mean_amount(1))
+    known = restaurants.select(F.col("id").alias("restaurant_id"), F.lit(True).alias("_known")).distinct()
+    active = F.col("_known") & (F.col("_any_paid") == 1)
+    weekly = F.when(active, F.struct(*_weekly_features(3))).alias("_weekly")
+    return (
+        sums.join(known, "restaurant_id", "left")
+        .where(active | F.col("average_table_session").isNotNull())
+        .select("restaurant_id", "average_table_session", weekly)
+        .select("restaurant_id", "average_table_session", "_weekly.*")
     )
 
 
@@ -221,7 +253,7 @@ def feature_table(
     """The 26-column churn feature table, one row per restaurant id.
 
     Profile inner-joined to user counts, then full-outer-joined to trailing activity
-    and average ticket, so ids seen only in sessions appear with NULL profile. The
+    and average ticket of the sessions, so ids seen only in sessions appear with NULL profile. The
     exclusion list is applied to every input first, where the filters can run before
     the joins; a NULL column means the source has no row for that id.
     """
@@ -229,10 +261,8 @@ def feature_table(
     profile = exclude_ids(entity_profile(restaurants, as_of), ids, prepared=True)
     counts = exclude_ids(users_per_entity(users).where(F.col("restaurant_id").isNotNull()), ids, prepared=True)
     kept_sessions = exclude_ids(sessions, ids, prepared=True)
-    trailing = trailing_activity(known_restaurant_sessions(kept_sessions, restaurants))
-    ticket = average_ticket(kept_sessions)
     base = profile.join(counts, "restaurant_id", "inner")
-    out = base.join(trailing, "restaurant_id", "full").join(ticket, "restaurant_id", "full")
+    out = base.join(session_features(kept_sessions, restaurants), "restaurant_id", "full")
     return out.select(*FEATURE_TABLE_COLUMNS)
 
 
@@ -245,7 +275,7 @@ def active_revenue(
 ) -> DataFrame:
     """Bill revenue of the last ``days`` days per restaurant that is still a customer.
 
-    Filters run before the joins: sessions by date and by a semi join to restaurants
+    Filters run before the joins: sessions by date and by a salted join to restaurants
     with ``deleted_at IS NULL``, so only the recent, active sessions meet the bills
     (on the session id, which has no hot key). The sum per restaurant is partially
     aggregated in every task before its shuffle.
@@ -253,11 +283,10 @@ def active_revenue(
     end = as_of_literal(as_of)
     start = end - F.make_dt_interval(F.lit(days))
     active = restaurants.where(F.col("deleted_at").isNull()).select(F.col("id").alias("restaurant_id"))
-    recent = (
-        sessions.where(F.col("created_at").between(start, end))
-        .select(F.col("id").alias("session_id"), "restaurant_id")
-        .join(active, "restaurant_id", "left_semi")
+    recent = sessions.where(F.col("created_at").between(start, end)).select(
+        F.col("id").alias("session_id"), "restaurant_id"
     )
+    recent = rows_with_keys(recent, active, "restaurant_id", salt_source="session_id")
     kept = bills.select("session_id", "total_service_price").join(recent, "session_id", "inner")
     return kept.groupBy("restaurant_id").agg(
         F.sum("total_service_price").cast("decimal(28,2)").alias("bill_revenue"),
@@ -278,7 +307,7 @@ def bill_lineage(bills: DataFrame, sessions: DataFrame, restaurants: DataFrame)
         F.col("created_at").alias("session_created_at"),
         F.col("total_service_price").alias("session_amount"),
     )
-    s = known_restaurant_sessions(s, restaurants)
+    s = rows_with_keys(s, restaurants.select(F.col("id").alias("restaurant_id")), "restaurant_id", salt_source="session_id")
     b = bills.select(F.col("id").alias("bill_id"), "session_id", F.col("total_service_price").alias("bill_amount"))
     return b.join(s, "session_id", "inner").select(
         "bill_id", "session_id", "restaurant_id", "session_created_at", "bill_amount", "session_amount"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenure.operators.skew import rows_with_keys
+
 
 def reference_counts(name: str, facts: DataFrame, ref_col: str, keys: DataFrame, key_col: str) -> DataFrame:
     """checked / missing / NULL counts of one reference column against a key table.
@@ -26,9 +28,13 @@ def reference_counts(name: str, facts: DataFrame, ref_col: str, keys: DataFrame,
 
 
 def dangling_rows(name: str, facts: DataFrame, ref_col: str, keys: DataFrame, key_col: str) -> DataFrame:
-    """Rows whose non-NULL reference finds no key, as JSON text tagged with the reference name."""
+    """Rows whose non-NULL reference finds no key, as JSON text tagged with the reference name.
+
+    The absent values are found first, on distinct values; only then are their rows fetched.
+    """
     known = keys.select(F.col(key_col).alias(ref_col)).distinct()
-    missing = facts.where(F.col(ref_col).isNotNull()).join(known, ref_col, "left_anti")
+    absent = facts.where(F.col(ref_col).isNotNull()).select(ref_col).distinct().join(known, ref_col, "left_anti")
+    missing = rows_with_keys(facts, absent, ref_col)
     return missing.select(
         F.lit(name).alias("reference"),
         F.col(ref_col).cast("long").alias("ref_value"),

@@ -40,8 +40,8 @@ def lifetime_rank(profile: DataFrame) -> DataFrame:
 def exact_quantiles(values: DataFrame, col: str, probabilities: list[float]) -> dict[float, float]:
     """Linear-interpolation quantiles at position p(n-1), exact, from a distributed rank.
 
-    Only the (at most two per quantile) ranked rows at the interpolation points are
-    brought back, never the values themselves.
+    Equal values are counted first. Only the (at most two per quantile) values at the
+    interpolation points are brought back.
     """
     n = values.count()
     if n == 0:
@@ -51,8 +51,11 @@ def exact_quantiles(values: DataFrame, col: str, probabilities: list[float]) ->
         pos = p * (n - 1)
         wanted.add(int(pos // 1))
         wanted.add(int(min(n - 1, -(-pos // 1))))
-    ranked = global_position(values.select(F.col(col).alias("_v")), ["_v"], "_pos")
-    picked = {r["_pos"] - 1: r["_v"] for r in ranked.where(F.col("_pos").isin([w + 1 for w in wanted])).collect()}
+    counts = values.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = grouped_scan(counts, [], ["_v"], sums={"_end": "_n"})
+    at = F.explode(F.array(*[F.lit(w).cast("long") for w in sorted(wanted)])).alias("_at")
+    held = ranked.select("_v", "_n", "_end", at).where((F.col("_at") < F.col("_end")) & (F.col("_at") >= F.col("_end") - F.col("_n")))
+    picked = {r["_at"]: r["_v"] for r in held.collect()}
     out = {}
     for p in probabilities:
         pos = p * (n - 1)

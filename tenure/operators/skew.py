@@ -66,3 +66,19 @@ def hot_key_join(
         .drop("_salts")
     )
     return salted_facts.join(salted_dims, [key, "_salt"], how).drop("_salt")
+
+
+def rows_with_keys(
+    facts: DataFrame,
+    keys: DataFrame,
+    key: str,
+    salt_source: str | None = None,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
+    """Rows of ``facts`` whose ``key`` is in ``keys``, with hot keys spread over salts.
+
+    ``keys`` has the one column ``key`` and may repeat values. Rows with a NULL key go.
+    """
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = hot_keys(counts, key, "_rows", rows_per_task)
+    return hot_key_join(facts, keys.distinct(), key, hot, salt_source=salt_source).select(facts.columns)

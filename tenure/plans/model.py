@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
@@ -28,6 +26,7 @@ from tenure.operators.forest import (
 from tenure.operators.prepare import MeanImputer, PopulationScaler, survival_target
 from tenure.operators.profile import global_position
 from tenure.operators.sampling import kfold_assign
+from tenure.operators.split import best_splits
 from tenure.operators.survival import risk_table, value_at_points
 from tenure.plans import inputs
 from tenure.plans.evaluation import FOLD_SEED, FOLDS, outcome_labels, split_holdout, write_holdout
@@ -260,77 +259,7 @@ def best_logrank_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, the exact threshold maximising the log-rank statistic over all rows (no bootstrap)."""
     rows = _valid_rows(inputs.features(spark, data_dir))
     imputed = MeanImputer(inputCols=MODEL_FEATURES).fit(rows).transform(rows)
-    stack = ", ".join(f"'{c}', {c}" for c in MODEL_FEATURES)
-    long = imputed.selectExpr(f"stack({len(MODEL_FEATURES)}, {stack}) AS (feature, value)", "time", "event")
-    cells = long.groupBy("feature", "value", "time").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("event").alias("d")
-    )
-    schema = "feature string, threshold double, statistic double, left_rows bigint, right_rows bigint"
-
-    def search(pdf: pd.DataFrame) -> pd.DataFrame:
-        return exact_best_split(pdf)
-
-    return cells.groupBy("feature").applyInPandas(search, schema)
-
-
-def exact_best_split(pdf: pd.DataFrame, min_leaf: int = 3, chunk: int = 256) -> pd.DataFrame:
-    """Exact log-rank split search over one feature's (value, time, rows, events) cells."""
-    feature = pdf["feature"].iloc[0]
-    values = np.sort(pdf["value"].unique())
-    ev_times = np.sort(pdf.loc[pdf["d"] > 0, "time"].unique())
-    vi = np.searchsorted(values, pdf["value"].to_numpy())
-    n, d = pdf["n"].to_numpy().astype(float), pdf["d"].to_numpy().astype(float)
-    reach = np.searchsorted(ev_times, pdf["time"].to_numpy(), side="right")  # at risk at event times [0, reach)
-    e_idx = np.searchsorted(ev_times, pdf["time"].to_numpy(), side="left")
-    n_v, n_e = len(values), len(ev_times)
-    total = n.sum()
-    at_risk_total = np.zeros(n_e + 1)
-    np.add.at(at_risk_total, reach, n)
-    n_all = at_risk_total[::-1].cumsum()[::-1][1:] if n_e else np.zeros(0)
-    d_all = np.zeros(n_e)
-    has_ev = d > 0
-    np.add.at(d_all, e_idx[has_ev], d[has_ev])
-    best = (None, -1.0, None)
-    run_n = np.zeros(n_e + 1)
-    run_d = np.zeros(n_e)
-    run_rows = 0.0
-    order = np.argsort(vi, kind="stable")
-    vi_s, reach_s, e_s, n_s, d_s = vi[order], reach[order], e_idx[order], n[order], d[order]
-    starts = np.searchsorted(vi_s, np.arange(n_v + 1))
-    share_ok = n_all > 0
-    denom = np.where(n_all > 1, n_all - 1, 1.0)
-    for lo in range(0, max(n_v - 1, 0), chunk):
-        hi = min(lo + chunk, n_v - 1)
-        m = hi - lo
-        cn = np.zeros((m, n_e + 1))
-        cd = np.zeros((m, n_e))
-        rows_v = np.zeros(m)
-        for a in range(lo, hi):
-            s, e = starts[a], starts[a + 1]
-            np.add.at(cn[a - lo], reach_s[s:e], n_s[s:e])
-            ev = d_s[s:e] > 0
-            np.add.at(cd[a - lo], e_s[s:e][ev], d_s[s:e][ev])
-            rows_v[a - lo] = n_s[s:e].sum()
-        cn = cn.cumsum(axis=0) + run_n
-        cd = cd.cumsum(axis=0) + run_d
-        left_rows = rows_v.cumsum() + run_rows
-        run_n, run_d, run_rows = cn[-1].copy(), cd[-1].copy(), left_rows[-1]
-        n_left = cn[:, ::-1].cumsum(axis=1)[:, ::-1][:, 1:]
-        share = np.divide(n_left, n_all[None, :], out=np.zeros_like(n_left), where=share_ok[None, :])
-        exp_l = (d_all[None, :] * share).sum(axis=1)
-        obs_l = cd.sum(axis=1)
-        var_l = np.where(n_all[None, :] > 1, d_all[None, :] * share * (1 - share) * (n_all - d_all)[None, :] / denom[None, :], 0.0).sum(axis=1)
-        ok = (left_rows >= min_leaf) & (total - left_rows >= min_leaf) & (var_l > 0)
-        stat = np.where(ok, np.abs(obs_l - exp_l) / np.sqrt(np.where(var_l > 0, var_l, 1.0)), -1.0)
-        b = int(np.argmax(stat))
-        if stat[b] > best[1] + 1e-12 * max(1.0, abs(best[1])):
-            best = (float(values[lo + b]), float(stat[b]), float(left_rows[b]))
-    if best[0] is None or best[1] < 0:
-        return pd.DataFrame({"feature": [feature], "threshold": [None], "statistic": [None], "left_rows": [None], "right_rows": [None]})
-    return pd.DataFrame({
-        "feature": [feature], "threshold": [best[0]], "statistic": [best[1]],
-        "left_rows": [int(best[2])], "right_rows": [int(total - best[2])],
-    })
+    return best_splits(imputed, MODEL_FEATURES)
 
 
 # ---------- training and scoring jobs ----------

@@ -60,12 +60,12 @@ def last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     src = inputs.load(spark, data_dir)
-    return feat.trailing_revenue(feat.known_restaurant_sessions(src.sessions, src.restaurants))
+    return feat.at_known_restaurants(feat.trailing_revenue(src.sessions), src.restaurants)
 
 
 def trailing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     src = inputs.load(spark, data_dir)
-    return feat.trailing_sessions(feat.known_restaurant_sessions(src.sessions, src.restaurants))
+    return feat.at_known_restaurants(feat.trailing_sessions(src.sessions), src.restaurants)
 
 
 def average_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,5 +166,5 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union by name of the profile-and-users frame and the activity frame, missing columns NULL."""
     src = inputs.load(spark, data_dir)
     profile = feat.entity_profile(src.restaurants).join(feat.users_per_entity(src.users), "restaurant_id", "inner")
-    activity = feat.trailing_activity(feat.known_restaurant_sessions(src.sessions, src.restaurants))
+    activity = feat.at_known_restaurants(feat.trailing_activity(src.sessions), src.restaurants)
     return profile.unionByName(activity, allowMissingColumns=True)

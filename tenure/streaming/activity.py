@@ -101,7 +101,7 @@ def trailing_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     restaurants = read_source(spark, data_dir, "restaurants")
 
     def compute(sessions: DataFrame) -> DataFrame:
-        return feat.trailing_activity(feat.known_restaurant_sessions(sessions, restaurants))
+        return feat.at_known_restaurants(feat.trailing_activity(sessions), restaurants)
 
     return maintain(spark, _source_dir(data_dir), compute, shared_dir(spark, "trailing_features_stream"))
 

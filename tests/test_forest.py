@@ -20,7 +20,7 @@ from tenure.operators.forest import (
     survival_at,
 )
 from tenure.plans import inputs, model
-from tenure.plans.model import exact_best_split
+from tenure.operators.split import best_splits
 
 FEATURES = [f"x{i}" for i in range(6)]
 
@@ -65,20 +65,54 @@ def test_planted_signal_is_learned(spark):
     assert len(both) == 400 and all(math.isclose(r["risk"], r["risk2"]) for r in both)
 
 
-def test_exact_root_split_on_trial_data():
+def test_exact_root_split_on_trial_data(spark):
     a = "6 6 6 6+ 7 9+ 10 10+ 11+ 13 16 17+ 19+ 20+ 22 23 25+ 32+ 32+ 34+ 35+".split()
     b = "1 1 2 2 3 4 4 5 5 8 8 8 8 11 11 12 12 15 17 22 23".split()
-    recs = [(0.0, float(v.rstrip("+")), 0 if v.endswith("+") else 1) for v in a] + [
-        (1.0, float(v.rstrip("+")), 0 if v.endswith("+") else 1) for v in b
+    recs = [(0.0, float(v.rstrip("+")), not v.endswith("+")) for v in a] + [
+        (1.0, float(v.rstrip("+")), not v.endswith("+")) for v in b
     ]
-    pdf = pd.DataFrame(recs, columns=["value", "time", "d"]).groupby(["value", "time"]).agg(n=("d", "size"), d=("d", "sum")).reset_index()
-    pdf["feature"] = "group"
-    out = exact_best_split(pdf).iloc[0]
+    (out,) = best_splits(spark.createDataFrame(recs, "`group` double, time double, event boolean"), ["group"]).collect()
     assert out["threshold"] == 0.0
     assert out["statistic"] == pytest.approx(4.097919, abs=1e-5)
     assert (out["left_rows"], out["right_rows"]) == (21, 21)
 
 
+def brute_force_split(pdf, feature, min_leaf=3):
+    """Every threshold in turn, with the log-rank sums written out over the event times."""
+    best = (None, None, None, None)
+    for c in sorted(pdf[feature].unique())[:-1]:
+        left = pdf[feature] <= c
+        if min(left.sum(), (~left).sum()) < min_leaf:
+            continue
+        excess = variance = 0.0
+        for t in pdf.time[pdf.event].unique():
+            n, d = (pdf.time >= t).sum(), (pdf.event & (pdf.time == t)).sum()
+            share = (left & (pdf.time >= t)).sum() / n
+            excess += (left & pdf.event & (pdf.time == t)).sum() - d * share
+            variance += d * share * (1 - share) * (n - d) / (n - 1) if n > 1 else 0.0
+        if variance > 0 and (best[1] is None or abs(excess) / variance**0.5 > best[1] + 1e-9):
+            best = (c, abs(excess) / variance**0.5, left.sum(), (~left).sum())
+    return best
+
+
+def test_best_splits_equal_brute_force_with_ties(spark):
+    rng = np.random.default_rng(11)
+    n = 150
+    pdf = pd.DataFrame({
+        "many": rng.random(n), "few": rng.integers(0, 5, n).astype(float), "flag": (rng.random(n) < 0.3) * 1.0,
+        "same": 1.0, "lone": (np.arange(n) == 0) * 1.0, "time": rng.integers(1, 40, n).astype(float), "event": rng.random(n) < 0.6,
+    })
+    pdf.loc[pdf.flag == 1, "time"] += 5
+    names = ["many", "few", "flag", "same", "lone"]
+    out = {r["feature"]: r for r in best_splits(spark.createDataFrame(pdf), names).collect()}
+    assert set(out) == set(names)
+    for name in names:
+        threshold, statistic, left, right = brute_force_split(pdf, name)
+        assert (out[name]["threshold"], out[name]["left_rows"], out[name]["right_rows"]) == (threshold, left, right)
+        assert out[name]["statistic"] == (None if statistic is None else pytest.approx(statistic, rel=1e-9))
+    assert out["same"]["threshold"] is None and out["lone"]["threshold"] is None
+
+
 @pytest.mark.parametrize("rare", [0.0, 1.0])
 def test_a_rare_flag_that_decides_survival_is_split_first(spark, rare):
     n = 2000
