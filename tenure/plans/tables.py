@@ -12,10 +12,18 @@ from tenure.operators.integrity import dangling_rows, reference_counts
 from tenure.operators.prepare import survival_target as split_target
 from tenure.operators.profile import lifetime_rank as rank_lifetimes
 from tenure.operators.profile import null_profile as profile_nulls
-from tenure.operators.sessions import current_sessions
+from tenure.operators.sessions import SESSION_COLUMNS, current_sessions
 from tenure.plans import inputs
 from tenure.session import shared_dir
-from tenure.sources.store import overwrite_partition, read_latest, write_version
+from tenure.sources.store import (
+    BLOCK_KEYS,
+    overwrite_partition,
+    read_blocks,
+    read_latest,
+    touched_blocks,
+    write_blocks,
+    write_version,
+)
 from tenure.sources.tables import row_counts
 
 
@@ -24,20 +32,21 @@ def load_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(spark, data_dir)
 
 
-def upsert_sessions(spark: SparkSession, table: str, deliveries: DataFrame) -> DataFrame:
+def upsert_sessions(spark: SparkSession, table: str, deliveries: DataFrame, block_keys: int = BLOCK_KEYS) -> DataFrame:
     """Merge delivered session rows into the current-sessions table at ``table``.
 
     The stored versions and the new deliveries are reduced to the latest version of
-    each id and committed as a new table version; re-applying any deliveries, in any
-    order or batching, gives the same table.
+    each id; only the blocks of delivered ids are read and written. Re-applying any
+    deliveries, in any order or batching, gives the same table.
     """
-    from tenure.sources.store import has_version
-
-    merged = deliveries.select(*[c for c in ["id", "restaurant_id", "created_at", "total_service_price", "synced_at"]])
-    if has_version(spark, table):
-        merged = read_latest(spark, table).unionByName(merged)
-    write_version(current_sessions(merged), table)
-    return read_latest(spark, table)
+    merged = deliveries.select(*SESSION_COLUMNS)
+    blocks = touched_blocks(merged, "id", block_keys)
+    stored = read_blocks(spark, table, "id", blocks)
+    if stored is not None:
+        merged = stored.unionByName(merged)
+    write_blocks(current_sessions(merged), table, "id", blocks, block_keys)
+    current = read_blocks(spark, table, "id")
+    return current if current is not None else current_sessions(deliveries)
 
 
 def merge_session_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,10 @@ A table is a folder of versions. A version becomes visible only once Spark's
 commit has written its ``_SUCCESS`` marker, and readers take the newest committed
 version, so a run that dies half-way leaves the previous table readable and the
 next run simply commits a newer version. Nothing here deletes files.
+
+A table that grows by upserts is kept in blocks of neighbouring integer keys. A version
+then holds only the blocks that changed, and readers take each block from the newest
+version that has it. Keys handed out in order keep most upserts within the last blocks.
 """
 
 from __future__ import annotations
@@ -11,12 +15,15 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenure.sources.tables import read_typed
 
 SUCCESS_MARKER = "_SUCCESS"
+#: Keys per block; a block is written by one task, so this also bounds that task's rows.
+BLOCK_KEYS = 1_000_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,6 +74,38 @@ def has_version(spark: SparkSession, table: str) -> bool:
     return bool(_committed_versions(spark, table))
 
 
+def _block_of(key: str, block_keys: int) -> Column:
+    return F.floor(F.col(key) / F.lit(block_keys)).cast("long")
+
+
+def touched_blocks(keys: DataFrame, key: str, block_keys: int = BLOCK_KEYS) -> list[int]:
+    """Numbers of the blocks that hold ``keys``."""
+    return [r["block"] for r in keys.select(_block_of(key, block_keys).alias("block")).distinct().collect()]
+
+
+def read_blocks(spark: SparkSession, table: str, key: str, blocks: list[int] | None = None) -> DataFrame | None:
+    """The newest committed state of all or some blocks of ``table``, or None if it has none of them."""
+    newest = {}
+    for version in _committed_versions(spark, table):
+        fs, folder = _fs(spark, f"{table.rstrip('/')}/{version}")
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("block="):
+                newest[int(name.removeprefix("block="))] = status.getPath().toString()
+    paths = [path for block, path in newest.items() if blocks is None or block in blocks]
+    return spark.read.parquet(*paths).where(F.col(key).isNotNull()) if paths else None
+
+
+def write_blocks(df: DataFrame, table: str, key: str, blocks: list[int], block_keys: int = BLOCK_KEYS) -> None:
+    """Commit new contents for ``blocks``; ``df`` holds all their rows, each with a unique ``key``.
+
+    Every block also gets one row of NULLs, so a block that lost its last row replaces the older one.
+    """
+    marks = df.sparkSession.createDataFrame([(b,) for b in blocks], "block long")
+    rows = df.withColumn("block", _block_of(key, block_keys)).unionByName(marks, allowMissingColumns=True)
+    write_version(rows.repartition("block"), table, ["block"])
+
+
 #: NULL, empty text, outer spaces, quotes, backslashes and line breaks all survive a round trip.
 CSV_OPTIONS = {
     "header": True,
@@ -103,9 +142,12 @@ __all__ = [
     "has_version",
     "overwrite_partition",
     "path_exists",
+    "read_blocks",
     "read_csv",
     "read_latest",
     "read_typed",
+    "touched_blocks",
+    "write_blocks",
     "write_csv",
     "write_version",
 ]

@@ -22,21 +22,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenure.operators import features as feat
-from tenure.operators.sessions import SESSION_COLUMNS, current_sessions
+from tenure.operators.skew import rows_with_keys
+from tenure.plans.tables import upsert_sessions
 from tenure.session import shared_dir
 from tenure.sources.schemas import TABLE_SESSIONS
-from tenure.sources.store import has_version, read_latest, write_version
+from tenure.sources.store import BLOCK_KEYS, read_blocks, touched_blocks, write_blocks
 from tenure.sources.tables import read_source, table_path
 
 
-def upsert_by_key(spark: SparkSession, table: str, fresh: DataFrame, touched: DataFrame, key: str) -> None:
-    """Replace the rows of ``touched`` keys in ``table`` by ``fresh`` and commit a new version."""
-    if has_version(spark, table):
-        kept = read_latest(spark, table).join(touched, key, "left_anti")
-        merged = kept.unionByName(fresh)
-    else:
-        merged = fresh
-    write_version(merged, table)
+def upsert_by_key(
+    spark: SparkSession, table: str, fresh: DataFrame, touched: DataFrame, key: str, block_keys: int = BLOCK_KEYS
+) -> None:
+    """Replace the rows of ``touched`` keys in ``table`` by ``fresh``; blocks without such keys stay as they are."""
+    blocks = touched_blocks(touched, key, block_keys)
+    stored = read_blocks(spark, table, key, blocks)
+    merged = fresh if stored is None else stored.join(touched, key, "left_anti").unionByName(fresh)
+    write_blocks(merged, table, key, blocks, block_keys)
 
 
 def maintain(
@@ -45,6 +46,7 @@ def maintain(
     compute: Callable[[DataFrame], DataFrame],
     work_dir: str,
     max_files_per_trigger: int = 1,
+    block_keys: int = BLOCK_KEYS,
 ) -> DataFrame:
     """Run the delivery stream to the end of the available input and return the result table.
 
@@ -55,14 +57,10 @@ def maintain(
     result_table = f"{work_dir}/result"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        delivered = batch.select(*SESSION_COLUMNS)
-        stored = read_latest(spark, sessions_table) if has_version(spark, sessions_table) else None
-        merged = delivered if stored is None else stored.unionByName(delivered)
-        write_version(current_sessions(merged), sessions_table)
-        touched = delivered.select("restaurant_id").distinct()
-        current = read_latest(spark, sessions_table)
-        fresh = compute(current.join(touched, "restaurant_id", "left_semi"))
-        upsert_by_key(spark, result_table, fresh, touched, "restaurant_id")
+        current = upsert_sessions(spark, sessions_table, batch, block_keys)
+        touched = batch.select("restaurant_id").distinct()
+        fresh = compute(rows_with_keys(current, touched, "restaurant_id", salt_source="id"))
+        upsert_by_key(spark, result_table, fresh, touched, "restaurant_id", block_keys)
 
     import os
 
@@ -82,9 +80,10 @@ def maintain(
         .start()
     )
     query.awaitTermination()
-    if not has_version(spark, result_table):
+    result = read_blocks(spark, result_table, "restaurant_id")
+    if result is None:
         raise RuntimeError("the delivery stream produced no batch")
-    return read_latest(spark, result_table)
+    return result
 
 
 def _source_dir(data_dir: str) -> str:
