@@ -39,7 +39,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's checkpoint folder, creating a local one only when none is configured.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; the library reads it
-    from the session. Only a bare local session (tests) gets a fresh temporary folder.
+    from the session. Only a bare local session (tests) gets a fresh temporary folder;
+    a cluster without the setting raises an error, as its machines share no such folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +48,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="tenure-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
