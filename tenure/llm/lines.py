@@ -3,7 +3,9 @@
 Runs of lines with enough words to matter are rare; their hashes tell which documents
 overlap. Each shared run points its later holders to an earlier one. The two line
 sequences are aligned with patience diff, and aligned blocks are deleted from the later
-document. The first holder of a passage keeps it.
+document. An alignment keeps the order of lines, so passages that stand in another order
+or are repeated are then looked up in the whole earlier document and deleted too. The
+first holder of a passage keeps it.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -148,15 +151,62 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
+def runs_up_to(earlier: list[int], later: list[int | None]) -> list[int]:
+    """For each line of `later`, the length of the longest run ending there that `earlier` holds (suffix automaton)."""
+    steps: list[dict[int, int]] = [{}]
+    length, link, last = [0], [-1], 0
+    for line in earlier:
+        new, at = len(steps), last
+        steps.append({})
+        length.append(length[last] + 1)
+        link.append(0)
+        while at >= 0 and line not in steps[at]:
+            steps[at][line] = new
+            at = link[at]
+        if at >= 0:
+            to = steps[at][line]
+            link[new] = to
+            if length[to] > length[at] + 1:
+                link[new] = copy = len(steps)
+                steps.append(dict(steps[to]))
+                length.append(length[at] + 1)
+                link.append(link[to])
+                link[to] = copy
+                while at >= 0 and steps[at].get(line) == to:
+                    steps[at][line] = copy
+                    at = link[at]
+        last = new
+    out, at, run = [], 0, 0
+    for line in later:
+        while at and line not in steps[at]:
+            at = link[at]
+            run = length[at]
+        if line in steps[at]:
+            at, run = steps[at][line], run + 1
+        out.append(run)
+    return out
+
+
 def common_lines(earlier: list[int], later: list[int], words: list[int], least: int) -> list[int]:
-    """Lines of the later text in aligned blocks of at least `least` words."""
+    """Lines of the later text in blocks of at least `least` words that the earlier one has, in any order and number."""
     blocks: dict[int, list[int]] = defaultdict(list)
     block, last = 0, (-2, -2)
     for i, j in align(earlier, later):
         block += (i, j) != (last[0] + 1, last[1] + 1)
         blocks[block].append(j)
         last = (i, j)
-    return [j for lines in blocks.values() if sum(words[j] for j in lines) >= least for j in lines]
+    gone = {j for lines in blocks.values() if sum(words[j] for j in lines) >= least for j in lines}
+    known = set(earlier)
+    if sum(n for j, n in enumerate(words) if j not in gone and later[j] in known) >= least:
+        runs = runs_up_to(earlier, [None if j in gone else line for j, line in enumerate(later)])
+        before, first = [0, *accumulate(words)], len(later)
+        for j in range(len(later) - 1, -1, -1):
+            start = j + 1 - runs[j]
+            if before[j + 1] - before[start] >= least:
+                first = min(first, start)
+            if j >= first:
+                gone.add(j)
+    return sorted(gone)
 
 
 def repeated_lines(docs: DataFrame, least_words: int = BLOCK_WORDS) -> DataFrame:

@@ -86,3 +86,35 @@ def test_later_documents_lose_common_blocks(spark):
     assert [found[k].text for k in range(7)] == [texts[0], "own line\n\nown end", texts[2], texts[3], None, "", ""]
     assert [found[k].removed_lines for k in range(7)] == [0, 4, 0, 0, 0, 0, 4]
     assert found[0].removed == "x"
+
+
+def test_swapped_and_doubled_passages_go():
+    a, b = [1, 2, 3], [4, 5]
+    words = lambda text: [10] * len(text)
+    for earlier, later, kept in [
+        ([*a, 90, *b], [*b, 91, *a], [91]),
+        ([*a, 90], [91, *a, 92, *a], [91, 92]),
+        ([*a, 60, 61, 62, 63], [60, 70, 61, 71, 62, 72, 63, 73, *a], [60, 70, 61, 71, 62, 72, 63, 73]),
+        ([*a, 90], [3, 91, 2, 92, 1], [3, 91, 2, 92, 1]),
+    ]:
+        gone = lines.common_lines(earlier, later, words(later), 20)
+        assert [x for j, x in enumerate(later) if j not in gone] == kept
+
+
+def test_no_shared_run_is_left():
+    rng = random.Random(4)
+    for _ in range(500):
+        earlier, later = ([rng.randrange(6) for _ in range(rng.randrange(14))] for _ in range(2))
+        words = [line * 3 for line in later]
+        gone = set(lines.common_lines(earlier, later, words, 20))
+        held = {tuple(earlier[i:k]) for i in range(len(earlier)) for k in range(i + 1, len(earlier) + 1)}
+        shared = [range(i, k) for i in range(len(later)) for k in range(i + 1, len(later) + 1) if tuple(later[i:k]) in held and sum(words[i:k]) >= 20]
+        assert all(gone & set(run) for run in shared)
+        assert gone <= {j for run in shared for j in run}
+
+
+def test_documents_lose_swapped_and_doubled_passages(spark):
+    a, b = ("\n".join(" ".join(f"{name}{k}{j}" for j in range(9)) for k in range(4)) for name in ("left", "right"))
+    texts = [f"{a}\nx\n{b}", f"{b}\ny\n{a}", f"own\n{a}\nz\n{a}"]
+    found = {r.doc_id: r.text for r in lines.without_repeated_lines(frame(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: "y", 2: "own\nz"}
