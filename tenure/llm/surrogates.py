@@ -4,7 +4,8 @@ The same entity gets the same surrogate everywhere, whatever its punctuation or
 texts keep who is who; without the key the original cannot be found. Digits stay digits,
 letters keep their case, addresses stay addresses, and names keep gender and script.
 Surrogates are checked over the whole corpus: one that two entities would share, or that
-is itself an original, is drawn again.
+is itself an original, is drawn again. People with one last name keep sharing one, and
+their first names are told apart.
 """
 
 from __future__ import annotations
@@ -26,17 +27,22 @@ PATTERNS = {
     "person": r"(?<!\p{L})(?:Mrs?|Ms|Herr|Frau|Monsieur|Madame|Señora?|Г-н|Г-жа)\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
 }
 ANY = "|".join(PATTERNS.values())
+#: Kind of the entities that tell people with one last name apart.
+FULL_NAME = "full name"
 #: Every match of a pattern holds one of these; texts without them need no closer look.
 HINT = "@|[0-9][0-9.]|[0-9A-Fa-f]{12}|Mr|Ms|Herr|Frau|Monsieur|Madame|Señor|Г-"
 
 FEMALE = r"^(?:Mrs|Ms|Frau|Madame|Señora|Г-жа)(?!\p{L})"
-#: Sixteen common first names for each script and gender.
+#: Sixteen common first names for each script and gender; where they clash, names are invented.
 FIRST_NAMES = {
     ("latin", "male"): "Adam Ben Carl David Emil Felix Georg Hugo Ivan Jan Karl Leo Max Noah Oscar Paul",
     ("latin", "female"): "Anna Bella Clara Diana Emma Flora Greta Helena Ida Julia Klara Lena Maria Nora Olivia Paula",
     ("cyrillic", "male"): "Алексей Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег Павел Роман Сергей Юрий",
     ("cyrillic", "female"): "Алла Вера Галина Дарья Елена Жанна Зоя Ирина Ксения Лариса Мария Нина Ольга Полина Софья Юлия",
 }
+#: Last letters of invented first names.
+ENDINGS = {("latin", "male"): "n", ("latin", "female"): "a", ("cyrillic", "male"): "н", ("cyrillic", "female"): "а"}
+CYRILLIC = r"\p{IsCyrillic}"
 HEX = "0123456789abcdef"
 #: Letters for each hexadecimal digit: consonants and vowels by script.
 SOUNDS = {"latin": ("bcdfghjklmnprstv", "aeiouaeiouaeioua"), "cyrillic": ("бвгджзклмнпрстфх", "аеиоуаеиоуаеиоуа")}
@@ -70,20 +76,35 @@ def _digest(key: str, kind: Column, core: Column, attempt: Column) -> Column:
     return F.sha2(F.concat_ws("\u001f", F.lit(key), kind, core, attempt.cast("string")), 512)
 
 
+def _spell(digest: Column, script: str, length: int) -> Column:
+    """An invented word of alternating vowels and consonants."""
+    hard, soft = (F.translate(digest, HEX, letters) for letters in SOUNDS[script])
+    return F.concat(*(F.substring(hard if k % 2 else soft, k, 1) for k in range(1, length + 1)))
+
+
 def _name(word: Column, digest: Column) -> Column:
     """A capitalised invented last name in the script of `word`."""
-    def spell(script: str) -> Column:
-        hard, soft = (F.translate(digest, HEX, letters) for letters in SOUNDS[script])
-        return F.concat(*(F.substring(hard if k % 2 else soft, k, 1) for k in range(1, 9)))
+    return F.initcap(F.when(word.rlike(CYRILLIC), _spell(digest, "cyrillic", 8)).otherwise(_spell(digest, "latin", 8)))
+
 
-    return F.initcap(F.when(word.rlike(r"\p{IsCyrillic}"), spell("cyrillic")).otherwise(spell("latin")))
+def person_of(entity: Column) -> Column:
+    """Gender, first and last name of a mention with a first name: who it is, whatever the title."""
+    words = F.split(entity, " ")
+    return F.concat_ws(" ", F.when(entity.rlike(FEMALE), "female").otherwise("male"), words[1], words[2])
 
 
-def _first_name(entity: Column, digest: Column) -> Column:
+def _first_name(person: Column, digest: Column, attempt: Column) -> Column:
+    """A first name of the person's gender and script: a common one at first, then an invented one."""
     place = F.conv(F.substring(digest, 20, 1), 16, 10).cast("int") + 1
-    pick = lambda script, gender: F.element_at(F.array(*map(F.lit, FIRST_NAMES[script, gender].split())), place)
-    by_gender = lambda script: F.when(entity.rlike(FEMALE), pick(script, "female")).otherwise(pick(script, "male"))
-    return F.when(entity.rlike(r"\p{IsCyrillic}"), by_gender("cyrillic")).otherwise(by_gender("latin"))
+
+    def draw(script: str, gender: str) -> Column:
+        common = F.element_at(F.array(*map(F.lit, FIRST_NAMES[script, gender].split())), place)
+        return F.when(attempt == 0, common).otherwise(F.initcap(F.concat(_spell(digest, script, 7), F.lit(ENDINGS[script, gender]))))
+
+    def by_gender(script: str) -> Column:
+        return F.when(person.startswith("female "), draw(script, "female")).otherwise(draw(script, "male"))
+
+    return F.when(F.split(person, " ")[1].rlike(CYRILLIC), by_gender("cyrillic")).otherwise(by_gender("latin"))
 
 
 def _respell(text: Column, digest: Column, letters: str) -> Column:
@@ -101,13 +122,13 @@ def _respell(text: Column, digest: Column, letters: str) -> Column:
     return F.array_join(F.transform(F.split(text, ""), swap), "")
 
 
-def surrogate(entity: Column, kind: Column, digest: Column, first_digest: Column | None = None) -> Column:
+def surrogate(entity: Column, kind: Column, digest: Column, first_name: Column | None = None) -> Column:
     """The replacement in the entity's own format. A bare last name gives a bare last name."""
     octets = [F.conv(F.substring(digest, 2 * k + 1, 2), 16, 10) for k in range(4)]
     host = F.concat(F.substring(F.translate(digest, HEX, SOUNDS["latin"][0]), 100, 10), F.lit(".example.com"))
     words = F.split(entity, " ")
     last = _name(F.element_at(words, -1), digest)
-    titled = F.concat_ws(" ", words[0], F.when(F.size(words) > 2, _first_name(entity, digest if first_digest is None else first_digest)), last)
+    titled = F.concat_ws(" ", words[0], F.lit(None).cast("string") if first_name is None else first_name, last)
     respelled = _respell(entity, digest, SOUNDS["latin"][0])
     country = F.when(entity.startswith("+"), 2).otherwise(1)
     return (
@@ -120,12 +141,19 @@ def surrogate(entity: Column, kind: Column, digest: Column, first_digest: Column
     )
 
 
+def _drawn(kind: Column, core: Column, digest: Column, attempt: Column) -> Column:
+    """What no two entities of a kind may share. First names are compared among people with one last name."""
+    words = F.split(core, " ")
+    named = F.concat_ws(" ", words[0], _first_name(core, digest, attempt), words[2])
+    return F.when(kind == FULL_NAME, named).otherwise(surrogate(core, kind, digest))
+
+
 def _redraws(entities: DataFrame, key: str) -> DataFrame:
     """Entities (kind, core) whose first surrogate would clash, with the attempt that does not."""
     drawn = entities.withColumn("attempt", F.lit(0))
     while True:
         digest = _digest(key, F.col("kind"), F.col("core"), F.col("attempt"))
-        drawn = drawn.withColumn("drawn", surrogate(F.col("core"), F.col("kind"), digest))
+        drawn = drawn.withColumn("drawn", _drawn(F.col("kind"), F.col("core"), digest, F.col("attempt")))
         shared = drawn.groupBy("kind", "drawn").agg(F.min(F.struct("attempt", "core"))["core"].alias("keeper"), F.count("*").alias("n"))
         shared = shared.where("n > 1").select("kind", "drawn", "keeper")
         taken = drawn.select("kind", "drawn").join(entities.withColumnRenamed("core", "drawn"), ["kind", "drawn"], "left_semi")
@@ -145,8 +173,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     replaced. doc_id need not be unique. Keep `key` secret and the same for tables that
     must agree; after a change of the corpus a redrawn surrogate may differ.
     """
-    entities = F.array_distinct(F.transform(_found(F.col("text")), lambda e: F.struct(kind_of(e).alias("kind"), core_of(e, kind_of(e)).alias("core"))))
-    mentions = written(docs.select("doc_id", F.explode(entities).alias("e")).select("doc_id", "e.kind", "e.core"), "mentions")
+    found = docs.select("doc_id", F.explode(F.array_distinct(_found(F.col("text")))).alias("entity")).withColumn("kind", kind_of(F.col("entity")))
+    entity = F.struct("kind", core_of(F.col("entity"), F.col("kind")).alias("core"))
+    person = F.struct(F.lit(FULL_NAME).alias("kind"), person_of(F.col("entity")).alias("core"))
+    with_first_name = (F.col("kind") == "person") & (F.size(F.split("entity", " ")) > 2)
+    entities = F.when(with_first_name, F.array(entity, person)).otherwise(F.array(entity))
+    mentions = written(found.select("doc_id", F.explode(entities).alias("e")).select("doc_id", "e.kind", "e.core"), "mentions")
     redraws = written(_redraws(mentions.select("kind", "core").distinct(), key), "redraws")
     docs = docs.drop("n_replaced")
     attempts = F.lit(None).cast("map<string, int>")
@@ -156,12 +188,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         per_doc = written(per_doc.withColumnRenamed("doc_id", "_id"), "redraws")
         docs, attempts = docs.join(per_doc, F.col("doc_id") == F.col("_id"), "left").drop("_id"), F.col("_attempts")
 
+    def attempt_of(kind: Column, core: Column) -> Column:
+        return F.coalesce(F.try_element_at(attempts, F.concat_ws(":", kind, core)), F.lit(0))
+
+    def first_name(entity: Column) -> Column:
+        kind, person = F.lit(FULL_NAME), person_of(entity)
+        attempt = attempt_of(kind, person)
+        return F.when(F.size(F.split(entity, " ")) > 2, _first_name(person, _digest(key, kind, person, attempt), attempt))
+
     def replaced(entity: Column) -> Column:
         def of(x: Column) -> Column:
             kind, core = x["kind"], x["core"]
-            attempt = F.coalesce(F.try_element_at(attempts, F.concat_ws(":", kind, core)), F.lit(0))
-            first = F.sha2(F.concat_ws("\u001f", F.lit(key), F.element_at(F.split(entity, " "), 2)), 512)
-            return surrogate(entity, kind, _digest(key, kind, core, attempt), first)
+            return surrogate(entity, kind, _digest(key, kind, core, attempt_of(kind, core)), first_name(entity))
 
         kind = kind_of(entity)
         known = F.struct(kind.alias("kind"), core_of(entity, kind).alias("core"))

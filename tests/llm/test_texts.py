@@ -65,6 +65,21 @@ def test_surrogates_keep_format_and_identity(spark):
     assert names[1] in surrogates.FIRST_NAMES["latin", "female"] and names[3] in surrogates.FIRST_NAMES["latin", "male"]
 
 
+def test_people_with_one_last_name_stay_apart(spark):
+    stems = ["Al", "Bo", "Cy", "Di", "Ed", "Fa", "Gu", "Hy"]
+    people = [f"{title} {a}{b.lower()} Smith" for title in ("Mr.", "Mrs.") for a in stems for b in stems[:5]]
+    people += [f"Г-н {name} Смирнов" for name in "Антон Богдан Вадим Герман Данила Ефим Захар Игнат Клим Лука Марк Назар Остап Пётр Родион Степан Тихон".split()]
+    rows = [(k, f"{name} met Mr. Smith; {name.replace('Mr.', 'Herr')}", "x") for k, name in enumerate(people)]
+    texts = [r.text for r in surrogates.replace_personal_data(spark.createDataFrame(rows, DOCS), "key").orderBy("doc_id").collect()]
+    parts = [re.match(r"(\S+) (\w+) (\w+) met Mr\. (\w+); \S+ (\w+) (\w+)$", text).groups() for text in texts]
+    assert len({(title, first, last) for title, first, last, *_ in parts}) == len(people)
+    assert len({last for _, _, last, *_ in parts[:80]}) == 1 == len({last for _, _, last, *_ in parts[80:]})
+    assert all((first, last) == (first_again, last_again) for _, first, last, _, first_again, last_again in parts)
+    assert all(last == bare for _, _, last, bare, *_ in parts[:80])
+    assert all(re.fullmatch("[А-я]+" if k >= 80 else "[A-z]+", first) for k, (_, first, *_) in enumerate(parts))
+    assert all(first.endswith("a") for _, first, *_ in parts[40:80])
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = np.random.default_rng(7)
     plain = [f"w{k}" for k in range(300)]
