@@ -10,6 +10,7 @@ T-occurrence search (DivideSkip) verifies these candidates: short lists are merg
 counting, long ones are probed by binary search, and documents that reach the required
 overlap are kept. Members that are still in different groups are then compared pair by
 pair, so no link between different texts is lost and groups of copies cost linear work.
+Long lists are cut into blocks by size, and tasks share the pairs of blocks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenure.llm.graph import components
@@ -30,6 +31,10 @@ from tenure.llm.tokens import NON_SPACE, chunks, mix, shingle_hashes, word_hashe
 SPARE = 32
 #: Candidates of one document that a task verifies together.
 CANDIDATES = 2000
+#: Members of an inverted list that one task compares with each other; longer lists are cut into blocks of about so many.
+BLOCK_MEMBERS = 4096
+#: Rows and columns of sketches that are compared at once.
+TILE = (64, 1024)
 #: Bits of a set's parity sketch: bit k says whether an odd number of n-grams falls on k.
 SKETCH_BITS = 2048
 
@@ -114,41 +119,87 @@ def _possible(pairs: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(differ * (100 + percent) <= most).select("a", "b")
 
 
+def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """The members with the pairs of blocks (gram, x, y) that each takes part in, and whether it stands on the side of y.
+
+    A short list is one block, paired with itself. A long one is cut into bands of sizes,
+    such that partners are in the same band or in neighbouring ones, and bands into blocks.
+    """
+    width = 1.001 * math.log(100 / percent) if percent < 100 else 1.0
+    members = members.withColumn("band", F.floor(F.log("n") / width).cast("int"))
+    bands = members.groupBy("gram", "band").agg(F.count("*").alias("size"))
+    parts = F.struct("band", F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int").alias("parts"))
+    long_lists = bands.groupBy("gram").agg(F.sum("size").alias("size"), F.map_from_entries(F.collect_list(parts)).alias("parts"))
+    long_lists = written(long_lists.where(F.col("size") > BLOCK_MEMBERS).drop("size"), "long-lists")
+
+    def block(band: Column, part: Column) -> Column:
+        return F.shiftleft(band.cast("long"), 32) + part
+
+    def blocks(band: Column) -> Column:
+        n = F.coalesce(F.try_element_at("parts", band), F.lit(0))
+        return F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), lambda part: block(band, part))).otherwise(F.array().cast("array<long>"))
+
+    band = F.col("band")
+    own = block(band, F.pmod(F.xxhash64("doc_id"), F.try_element_at("parts", band)))
+    others = F.concat(blocks(band - 1), blocks(band), blocks(band + 1))
+    pairs = F.transform(others, lambda other: F.struct(F.least("own", other).alias("x"), F.greatest("own", other).alias("y"), (other < F.col("own")).alias("second")))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"), F.lit(False).alias("second")))
+    placed = members.join(F.broadcast(long_lists), "gram", "left").withColumn("own", own)
+    placed = placed.withColumn("pair", F.explode(F.when(F.col("parts").isNull(), whole).otherwise(pairs)))
+    return placed.select("gram", "pair.x", "pair.y", "pair.second", "doc_id", "n", "c", "sketch")
+
+
 def _apart(members: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of one inverted list that are in different groups and whose sketches allow a link.
 
-    A task holds one list at a time, a sketch per member, and compares blocks of members at once.
+    A task holds one pair of blocks at a time, a sketch per member, and compares tiles of them at once.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: tuple[np.ndarray, ...] = ()
 
-        def pairs(columns: tuple[np.ndarray, ...], ends: np.ndarray) -> pa.RecordBatch:
-            found = [np.zeros((0, 2), np.int64)]
+        def near(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> Iterator[np.ndarray]:
+            for k in range(0, len(left[0]), TILE[0]):
+                ids, n, group, sketch = (c[k : k + TILE[0], None] for c in left)
+                for j in range(0, len(right[0]), TILE[1]):
+                    other_ids, other_n, other_group, other_sketch = (c[None, j : j + TILE[1]] for c in right)
+                    differ = np.bitwise_count(sketch ^ other_sketch).sum(axis=2, dtype=np.int64)
+                    x, y = np.nonzero((differ * (100 + percent) <= (100 - percent) * (n + other_n)) & (group != other_group))
+                    if len(x):
+                        yield np.sort(np.stack([ids[x, 0], other_ids[0, y]], axis=1), axis=1)
+
+        def pairs(columns: tuple[np.ndarray, ...], ends: np.ndarray) -> Iterator[pa.RecordBatch]:
+            found, n_found = [], 0
             for start, end in zip(np.append(0, ends[:-1]), ends, strict=True):
-                _, ids, n, group, sketch = (c[start:end] for c in columns)
-                for k in range(0, len(ids), 64):
-                    rows = slice(k, k + 64)
-                    differ = np.bitwise_count(sketch[rows, None] ^ sketch[None]).sum(axis=2, dtype=np.int64)
-                    near = differ * (100 + percent) <= (100 - percent) * (n[rows, None] + n[None])
-                    x, y = np.nonzero(near & (group[rows, None] < group[None]))
-                    found.append(np.stack([ids[x + k], ids[y]], axis=1))
-            found = np.unique(np.concatenate(found), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+                x, y, second = (c[start:end] for c in columns[1:4])
+                unit = tuple(c[start:end] for c in columns[4:])
+                left, right = (unit, unit) if x[0] == y[0] else (tuple(c[~second] for c in unit), tuple(c[second] for c in unit))
+                for some in near(left, right):
+                    found.append(some)
+                    n_found += len(some)
+                    if n_found > 100_000:
+                        yield batch_of(found)
+                        found, n_found = [], 0
+            if found:
+                yield batch_of(found)
+
+        def batch_of(found: list[np.ndarray]) -> pa.RecordBatch:
+            both = np.unique(np.concatenate(found), axis=0)
+            return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
         for batch in batches:
-            sketch = batch.column(4).flatten().to_numpy().reshape(len(batch), -1)
-            columns = (*(batch.column(k).to_numpy() for k in range(4)), sketch)
+            sketch = batch.column(7).flatten().to_numpy().reshape(len(batch), -1)
+            columns = (*(batch.column(k).to_numpy(zero_copy_only=False) for k in range(7)), sketch)
             waiting = tuple(map(np.concatenate, zip(waiting, columns, strict=True))) if waiting else columns
-            ends = np.flatnonzero(waiting[0][1:] != waiting[0][:-1]) + 1
+            ends = np.flatnonzero(np.any([c[1:] != c[:-1] for c in waiting[:3]], axis=0)) + 1
             if len(ends):
-                yield pairs(waiting, ends)
+                yield from pairs(waiting, ends)
                 waiting = tuple(c[ends[-1] :] for c in waiting)
         if waiting:
-            yield pairs(waiting, np.array([len(waiting[0])]))
+            yield from pairs(waiting, np.array([len(waiting[0])]))
 
-    members = members.select("gram", "doc_id", "n", "c", "sketch").repartition("gram").sortWithinPartitions("gram")
-    return members.mapInArrow(compare, "a long, b long").distinct()
+    dealt = _block_pairs(members, percent).repartition("gram", "x", "y").sortWithinPartitions("gram", "x", "y")
+    return dealt.mapInArrow(compare, "a long, b long").distinct()
 
 
 def _sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:

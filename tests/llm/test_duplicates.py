@@ -45,6 +45,26 @@ def test_groups_equal_brute_force(spark):
     assert [(found[k].n_shingles, found[k].component_id) for k in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_MEMBERS", 16)
+    monkeypatch.setattr(similar, "TILE", (3, 5))
+    rng = random.Random(5)
+    sizes = [rng.randrange(40, 130) for _ in range(150)] + [90, 100] * 60
+    rows = [(7, k, n, k, [rng.getrandbits(3)] + [0] * 31) for k, n in enumerate(sizes)] + [(8, k, 50, k // 2, [0] * 32) for k in range(6)]
+    members = spark.createDataFrame(rows, "gram long, doc_id long, n long, c long, sketch array<long>")
+    dealt = similar._block_pairs(members, 90).groupBy("gram", "x", "y").count().collect()
+    assert max(r["count"] for r in dealt) <= 5 * 16 and len(dealt) > 20
+    found = sorted(tuple(r) for r in similar._apart(members, 90).collect())
+    expected = set()
+    for gram, a, n, c, sketch in rows:
+        for other, b, m, d, second in rows:
+            close = (sketch[0] ^ second[0]).bit_count() * 190 <= 10 * (n + m)
+            if gram == other and a < b and c != d and close:
+                expected.add((a, b))
+    within = {(a, b) for a, b in expected if 100 * min(sizes[a], sizes[b]) >= 90 * max(sizes[a], sizes[b])}
+    assert len(found) == len(set(found)) and within <= set(found) <= expected
+
+
 def test_repeated_bytes_equal_brute_force(spark):
     rng = random.Random(2)
     passage = "".join(rng.choices("abcdé ", k=90))
