@@ -127,3 +127,10 @@ def test_pipeline_stages(spark, small_dir):
         left = set(ids)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert {r.doc_id for r in packed.collect()} == left
+
+
+def test_repeated_rows_stay_once(spark):
+    text = " ".join(f"w{k}" for k in range(30))
+    rows = [(1, text, "x"), (1, text, "x"), (2, text, "x"), (3, "another text", "x"), (3, "another text", "x")]
+    left = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
