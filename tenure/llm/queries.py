@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenure.llm import decontaminate, language, licenses, lines, packing, similar, substrings, surrogates, topk, toxicity
+from tenure.llm import decontaminate, divergence, language, licenses, lines, packing, similar, substrings, surrogates, topk, toxicity
 from tenure.llm.sampling import held_out
 
 #: Session setting with the secret that surrogates depend on.
@@ -76,3 +76,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     profiles = language.learn_profiles(docs.where(~held_out()))
     return language.identify(docs, profiles).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"))
