@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenure.llm import decontaminate, divergence, language, licenses, lines, packing, similar, substrings, surrogates, topk, toxicity
+from tenure.llm import codes, decontaminate, divergence, language, licenses, lines, packing, similar, substrings, surrogates, topk, toxicity
 from tenure.llm.sampling import held_out
+from tenure.llm.store import written
+from tenure.operators.skew import broadcast_if_small
 
 #: Session setting with the secret that surrogates depend on.
 KEY_CONF = "tenure.surrogates.key"
@@ -81,3 +84,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the words that set each apart."""
     return divergence.source_divergence(table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors with their errors, the errors summed by label, and a digest of the codebooks."""
+    coded, books = codes.compress(table(spark, data_dir, "embeddings"))
+    coded = written(coded, "vector-codes")
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    per_label = broadcast_if_small(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")))
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.array_join(F.transform("code", lambda x: F.lpad(F.hex(x), 2, "0")), "")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
