@@ -8,7 +8,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenure.llm import codes, decontaminate, divergence, language, licenses, lines, packing, similar, substrings, surrogates, topk, toxicity
+from tenure.llm import (
+    codes,
+    decontaminate,
+    divergence,
+    language,
+    licenses,
+    lines,
+    packing,
+    similar,
+    sketches,
+    substrings,
+    surrogates,
+    topk,
+    toxicity,
+)
 from tenure.llm.sampling import held_out
 from tenure.llm.store import written
 from tenure.operators.skew import broadcast_if_small
@@ -99,3 +113,9 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         "label_error",
         F.lit(digest).alias("codebooks_sha256"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more on three-word runs, and the one of each that stays."""
+    groups = sketches.near_duplicates(table(spark, data_dir, "documents"), width=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
