@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,13 @@ from tenure.llm.store import written
 from tenure.llm.tokens import mix
 from tenure.operators.skew import hot_key_join, hot_keys
 
-#: Hashes that a sketch retains.
-RETAINED = 64
+#: Hashes that a sketch retains, by their upper 32 bits.
+RETAINED = 256
+#: The smallest of them, kept in full, under which a document may be listed.
+LISTED = 64
 #: Accepted chance that the sketches of one similar pair share too few values.
 MISS = 1e-9
-#: Times that each inverted list is held against a single member before all members are compared.
+#: Times, at most, that each inverted list is held against a single member before all members are compared.
 HUBS = 3
 #: Rows of one key that a task receives in a join.
 KEY_ROWS = 20_000
@@ -42,8 +45,9 @@ BLOCK_MEMBERS = 2048
 BLOCK_VALUES = 4096
 
 
-def least_shared(percent: int, retained: int = RETAINED) -> int:
-    """Retained values that sketches of similar sets share, but for a chance of MISS (binomial tail)."""
+@cache
+def least_shared(percent: int, retained: int) -> int:
+    """Of so many retained values, those that sketches of similar sets share, but for a chance of MISS (binomial tail)."""
     p, chance, shared = percent / 100, 0.0, 0
     while shared < retained:
         chance += math.comb(retained, shared) * p**shared * (1 - p) ** (retained - shared)
@@ -54,19 +58,21 @@ def least_shared(percent: int, retained: int = RETAINED) -> int:
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: number of n-grams, a 128-bit signature of the set, and its smallest hashes in order."""
+    """Per document: number of n-grams, a 128-bit signature of the set, and its smallest hashes in order, few in full and more by their upper half."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, signatures, sketches = [], [], []
+            sizes, signatures, listed, sketches = [], [], [], []
             for found in sets_of(batch.column(1), width):
                 sizes.append(len(found))
                 signatures.append(mix(found).sum().tobytes() + mix(~found).sum().tobytes())
-                sketches.append(found[:RETAINED].view(np.int64))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "signature", "sketch"])
+                listed.append(found[:LISTED].view(np.int64))
+                sketches.append((found[:RETAINED] >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary())]
+            columns += [pa.array(listed, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "signature", "listed", "sketch"])
 
-    return docs.mapInArrow(read, "doc_id long, n long, signature binary, sketch array<long>")
+    return docs.mapInArrow(read, "doc_id long, n long, signature binary, listed array<long>, sketch array<int>")
 
 
 def _with(rows: DataFrame, values: DataFrame, key: str, spread: str) -> DataFrame:
@@ -77,42 +83,47 @@ def _with(rows: DataFrame, values: DataFrame, key: str, spread: str) -> DataFram
 
 def _inverted_lists(sketches: DataFrame, percent: int) -> DataFrame:
     """value, doc_id, n and own (retained values that no other document has), for each document's rarest shared values."""
-    held = sketches.select("doc_id", "n", F.explode("sketch").alias("value"))
+    held = sketches.select("doc_id", "n", F.explode("listed").alias("value"))
     shared = written(held.groupBy("value").agg(F.count("*").alias("df")).where("df > 1"), "shared-values")
     common = hot_key_join(held, shared, "value", hot_keys(shared, "value", "df", KEY_ROWS), salt_source="doc_id")
-    size = F.least("n", F.lit(RETAINED))
+    size = F.least("n", F.lit(LISTED))
     lists = common.groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "value"))).alias("found"))
     lists = lists.withColumn("own", size - F.size("found"))
     # Two sketches that share s values share one of the rarest, if each leaves out its s - 1 most frequent.
-    keep = size - F.least(F.ceil(F.col("n") * percent / 100), F.lit(least_shared(percent))) + 1 - F.col("own")
+    keep = size - F.least(F.ceil(F.col("n") * percent / 100), F.lit(least_shared(percent, LISTED))) + 1 - F.col("own")
     return lists.where(keep > 0).select("doc_id", "n", "own", F.explode(F.slice("found", 1, keep.cast("int"))["value"]).alias("value"))
 
 
 def _estimated(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that the sketch of their union allows: of its values, enough are held by both."""
-    least = least_shared(percent)
+    """Pairs (a, b) that the sketch of their union allows: of its values, enough are held by both.
+
+    The sketches of two small sets are complete, and so is that of their union.
+    """
+    least = least_shared(percent, RETAINED)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top = np.uint64(np.iinfo(np.uint64).max)
+        top = np.int64(1 << 32)
         for batch in batches:
             both = np.full((len(batch), 2 * RETAINED), top)
             for k in (0, 1):
-                column = batch.column(2 + k)
+                column = batch.column(4 + k)
                 sizes = np.diff(column.offsets.to_numpy())
                 row = np.repeat(np.arange(len(batch)), sizes)
                 place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                both[row, k * RETAINED + place] = column.flatten().to_numpy().view(np.uint64)
+                both[row, k * RETAINED + place] = column.flatten().to_numpy().view(np.uint32)
             both.sort(axis=1)
             filled = both != top
             new = np.concatenate([filled[:, :1], (both[:, 1:] != both[:, :-1]) & filled[:, 1:]], axis=1)
             rank = np.cumsum(new, axis=1)
-            matched = (filled & ~new & (rank <= RETAINED)).sum(axis=1)
-            union = np.minimum(rank[:, -1], RETAINED)
-            yield batch.select([0, 1]).filter(pa.array(matched * RETAINED >= least * union))
+            whole = np.maximum(*(batch.column(2 + k).to_numpy() for k in (0, 1))) <= RETAINED
+            limit = np.where(whole, 2 * RETAINED, RETAINED)
+            matched = (filled & ~new & (rank <= limit[:, None])).sum(axis=1)
+            union = np.minimum(rank[:, -1], limit)
+            yield batch.select([0, 1]).filter(pa.array(np.where(whole, 100 * matched >= percent * union, matched >= least)))
 
-    side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+    side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     joined = _with(_with(pairs, side("a"), "a", "b"), side("b"), "b", "a")
-    return joined.select("a", "b", "sketch_a", "sketch_b").mapInArrow(read, "a long, b long")
+    return joined.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(read, "a long, b long")
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -181,39 +192,44 @@ def shared_values(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
 def _apart(placed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of one open list that are in different groups and share enough retained values.
 
-    Long lists are cut into blocks; each task counts for one pair of blocks, or for many short lists.
+    Lists that have the same member with the smallest hash are mostly alike, and are joined to
+    one unit. Large units are cut into blocks; each task counts for one pair of blocks, or for
+    many small units.
     """
-    lists = _open_lists(placed, F.col("doc_id"))
-    n_rows = lists.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    members = _members(placed, lists.select("value", "size"))
-    members = _with(members, sketches.select("doc_id", "sketch"), "doc_id", "value")
+    lists = _open_lists(placed, F.xxhash64("doc_id", F.lit(-1)))
+    units = _members(placed, lists).select(F.col("hub.doc_id").alias("unit"), "doc_id", "n", "group").distinct()
+    units = written(units, "units")
+    sizes = units.groupBy("unit").agg(F.count("*").alias("size"))
+    buckets = units.count() // BLOCK_MEMBERS + 1
+    members = hot_key_join(units, sizes, "unit", hot_keys(sizes, "unit", "size", KEY_ROWS), salt_source="doc_id")
+    members = _with(members, sketches.select("doc_id", "sketch"), "doc_id", "unit")
     parts = F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.struct(F.least(own, k).alias("x"), F.greatest(own, k).alias("y"), (k < own).alias("second")))
-    bucket = F.when(parts > 1, F.col("value")).otherwise(F.pmod(F.xxhash64("value"), F.lit(n_rows // BLOCK_MEMBERS + 1)))
-    dealt = members.select(bucket.alias("bucket"), F.explode(pairs).alias("pair"), "value", "doc_id", "n", "group", "sketch").select(
-        "bucket", "pair.*", "value", "doc_id", "n", "group", "sketch"
-    )
-    least = least_shared(percent)
+    bucket = F.when(parts > 1, F.col("unit")).otherwise(F.pmod(F.xxhash64("unit"), F.lit(buckets)) - buckets)
+    dealt = members.select(bucket.alias("bucket"), F.explode(pairs).alias("pair"), "unit", "doc_id", "n", "group", "sketch")
+    least = least_shared(percent, RETAINED)
 
     def compare(members: pa.Table) -> pa.Table:
-        value, ids, n, group, second, x, y = (members[c].to_numpy() for c in ("value", "doc_id", "n", "group", "second", "x", "y"))
+        unit, ids, n, group, second, x, y = (members[c].to_numpy() for c in ("unit", "doc_id", "n", "group", "second", "x", "y"))
         column = members["sketch"].combine_chunks()
         sketches = np.split(column.flatten().to_numpy(), np.cumsum(np.diff(column.offsets.to_numpy()))[:-1])
-        order = np.argsort(value, kind="stable")
+        order = np.argsort(unit, kind="stable")
         found = [np.zeros((0, 2), dtype=np.int64)]
-        for unit in np.split(order, np.flatnonzero(np.diff(value[order])) + 1):
-            left, right = (unit, unit) if x[0] == y[0] else (unit[~second[unit]], unit[second[unit]])
+        for rows in np.split(order, np.flatnonzero(np.diff(unit[order])) + 1):
+            left, right = (rows, rows) if x[0] == y[0] else (rows[~second[rows]], rows[second[rows]])
             if not len(left) or not len(right):
                 continue
             shared = shared_values([sketches[k] for k in left], [sketches[k] for k in right])
-            small, large = (f(n[left][:, None], n[right][None, :]) for f in (np.minimum, np.maximum))
-            enough = shared >= np.minimum(-(-percent * small // 100), least)
-            i, j = np.nonzero(enough & (100 * small >= percent * large) & (group[left][:, None] != group[right][None, :]))
+            a, b = n[left][:, None], n[right][None, :]
+            # Complete sketches show the exact similarity.
+            needed = np.where(np.maximum(a, b) <= RETAINED, percent * (a + b) / (100 + percent), least)
+            i, j = np.nonzero((shared >= needed) & (100 * np.minimum(a, b) >= percent * np.maximum(a, b)) & (group[left][:, None] != group[right][None, :]))
             found.append(np.sort(np.stack([ids[left[i]], ids[right[j]]], axis=1), axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
+    dealt = dealt.select("bucket", "pair.*", "unit", "doc_id", "n", "group", "sketch")
     return dealt.groupBy("bucket", "x", "y").applyInArrow(compare, "a long, b long").distinct()
 
 
@@ -236,29 +252,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     links = None
     placed = lists.withColumn("group", F.col("doc_id"))
-    for k in range(HUBS + 1):
-        if k < HUBS:
-            # The first hub shares most of its values, so it is the most likely to be the original.
-            order = F.struct("own", "doc_id") if k == 0 else F.struct(F.xxhash64("doc_id", F.lit(k)), "doc_id")
+    by_hub = HUBS
+    while True:
+        if by_hub:
+            # The first hub has the fewest values of its own, so it is the most likely to be the original.
+            order = F.struct("own", "doc_id") if by_hub == HUBS else F.struct(F.xxhash64("doc_id", F.lit(by_hub)), "doc_id")
             near = _similar_size(F.col("n"), F.col("hub.n"), percent) & (F.col("group") != F.col("hub.group"))
             pairs = _members(placed, _open_lists(placed, order)).where(near).select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
         else:
             pairs = _apart(placed, sketches, percent)
-        pairs = written(pairs, "pairs")
-        if pairs.isEmpty():
-            if k == HUBS:
-                break
-            continue
-        near = written(_estimated(pairs, sketches, percent), "estimated")
-        found = written(_confirmed(docs, near, width, percent), "links")
-        links = found if links is None else links.union(found)
-        groups = written(components(links), "components")
-        placed = lists.join(groups, lists.doc_id == groups.id, "left").select(lists["*"], F.coalesce("component", "doc_id").alias("group"))
-        placed = written(placed, "placed")
+        near = written(_estimated(written(pairs, "pairs"), sketches, percent), "estimated")
+        found = None if near.isEmpty() else written(_confirmed(docs, near, width, percent), "links")
+        some = found is not None and not found.isEmpty()
+        if some:
+            links = found if links is None else links.union(found)
+            groups = written(components(links), "components")
+            placed = lists.join(groups, lists.doc_id == groups.id, "left").select(lists["*"], F.coalesce("component", "doc_id").alias("group"))
+            placed = written(placed, "placed")
+        if not by_hub:
+            break
+        by_hub = by_hub - 1 if some else 0
 
     named = classes.select("signature", "size", F.col("node").alias("component_id"))
     if links is not None:
         named = classes.join(groups, classes.node == groups.id, "left").select("signature", "size", F.coalesce("component", "node").alias("component_id"))
     named = written(named, "named")
-    found = hot_key_join(every.drop("sketch"), named.drop("size"), "signature", hot_keys(named, "signature", "size", KEY_ROWS), how="left", salt_source="doc_id")
+    found = hot_key_join(every.drop("sketch", "listed"), named.drop("size"), "signature", hot_keys(named, "signature", "size", KEY_ROWS), how="left", salt_source="doc_id")
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))

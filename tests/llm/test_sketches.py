@@ -60,4 +60,4 @@ def test_shared_values_are_counted_in_blocks(monkeypatch):
 
 
 def test_sketches_of_similar_sets_share_enough():
-    assert 30 <= sketches.least_shared(85) <= 36 and sketches.least_shared(100) == 64
+    assert 30 <= sketches.least_shared(85, 64) <= 36 and sketches.least_shared(100, 64) == 64
