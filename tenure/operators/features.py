@@ -9,6 +9,7 @@ value (the anchor) goes through ``hot_key_join``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,12 +75,15 @@ FEATURE_TABLE_COLUMNS = [
 ]
 
 
-def as_of_literal(as_of: dt.datetime) -> Column:
+def as_of_literal(as_of: dt.datetime | Column) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
 
 
-def entity_profile(restaurants: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """One row per restaurant: 0/1 flags, subscription values, lifetime in days and cancellation flag."""
+def entity_profile(restaurants: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per restaurant: 0/1 flags, subscription values, lifetime in days and cancellation flag.
+
+    ``as_of`` may be a column; ``keep`` names further columns that stay.
+    """
     end = F.coalesce(F.col("deleted_at"), as_of_literal(as_of))
     return restaurants.select(
         F.col("id").alias("restaurant_id"),
@@ -96,6 +100,7 @@ def entity_profile(restaurants: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -
         "deleted_at",
         fractional_days(F.col("created_at"), end).alias("survival_days"),
         F.col("deleted_at").isNotNull().cast("int").alias("is_deleted"),
+        *keep,
     )
 
 
@@ -138,7 +143,7 @@ def with_anchor(sessions: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK)
     )
 
 
-def _weekly_sums(weeks: int, width_days: int, offset_hours: int) -> list[Column]:
+def weekly_sums(weeks: int, width_days: int, offset_hours: int) -> list[Column]:
     """Aggregates over anchored sessions: whether any is paid, and revenue and paid sessions of each week."""
     paid = F.col("total_service_price") > 0
     sums = [F.max(paid.cast("int")).alias("_any_paid")]
@@ -151,8 +156,8 @@ def _weekly_sums(weeks: int, width_days: int, offset_hours: int) -> list[Column]
     return sums
 
 
-def _weekly_features(weeks: int) -> list[Column]:
-    """The trailing-activity columns, from the result of ``_weekly_sums``."""
+def weekly_features(weeks: int) -> list[Column]:
+    """The trailing-activity columns, from the result of ``weekly_sums``."""
     revenue = [F.col(f"_rev{k}").cast("double") for k in range(weeks)]
     counts = [F.col(f"_ses{k}") for k in range(weeks)]
     rev_var, rev_std = population_dispersion(revenue)
@@ -167,7 +172,7 @@ def _weekly_features(weeks: int) -> list[Column]:
     ]
 
 
-def _mean_amount(years: int) -> Column:
+def mean_amount(years: int) -> Column:
     """Mean amount (>= 0) of anchored sessions in the closed calendar years up to the anchor."""
     counted = (F.col("total_service_price") >= 0) & F.col("created_at").between(
         calendar_years_back(F.col("anchor"), years), F.col("anchor")
@@ -191,8 +196,8 @@ def trailing_activity(
     variance and deviation of the weekly values close the row. Revenue and counts
     come from one aggregation over one join.
     """
-    weekly = with_anchor(sessions, rows_per_task).groupBy("restaurant_id").agg(*_weekly_sums(weeks, width_days, offset_hours))
-    return weekly.where(F.col("_any_paid") == 1).select("restaurant_id", *_weekly_features(weeks))
+    weekly = with_anchor(sessions, rows_per_task).groupBy("restaurant_id").agg(*weekly_sums(weeks, width_days, offset_hours))
+    return weekly.where(F.col("_any_paid") == 1).select("restaurant_id", *weekly_features(weeks))
 
 
 def trailing_revenue(sessions: DataFrame) -> DataFrame:
@@ -207,7 +212,7 @@ def trailing_sessions(sessions: DataFrame) -> DataFrame:
 
 def average_ticket(sessions: DataFrame, years: int = 1, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Mean amount (>= 0, NULL skipped) in the closed calendar year up to each restaurant's anchor."""
-    tickets = with_anchor(sessions, rows_per_task).groupBy("restaurant_id").agg(_mean_amount(years))
+    tickets = with_anchor(sessions, rows_per_task).groupBy("restaurant_id").agg(mean_amount(years))
     return tickets.where(F.col("average_table_session").isNotNull())
 
 
@@ -217,10 +222,10 @@ def session_features(sessions: DataFrame, restaurants: DataFrame, rows_per_task:
     Trailing activity is NULL for ids without a paid session and for ids that are not in
     ``restaurants``; an id with neither feature gets no row.
     """
-    sums = with_anchor(sessions, rows_per_task).groupBy("restaurant_id").agg(*_weekly_sums(3, 7, 3), _mean_amount(1))
+    sums = with_anchor(sessions, rows_per_task).groupBy("restaurant_id").agg(*weekly_sums(3, 7, 3), mean_amount(1))
     known = restaurants.select(F.col("id").alias("restaurant_id"), F.lit(True).alias("_known")).distinct()
     active = F.col("_known") & (F.col("_any_paid") == 1)
-    weekly = F.when(active, F.struct(*_weekly_features(3))).alias("_weekly")
+    weekly = F.when(active, F.struct(*weekly_features(3))).alias("_weekly")
     return (
         sums.join(known, "restaurant_id", "left")
         .where(active | F.col("average_table_session").isNotNull())

@@ -18,8 +18,9 @@ search is exact. A threshold lies midway between two neighbouring values. Leaves
 weighted Kaplan-Meier and Nelson-Aalen curves on the original times, computed with the
 distributed scan of ``survival``.
 
-Predictions look up leaf values in broadcast arrays whose size depends on the trees and,
-for curves, on a fixed block of times, never on the rows.
+Risks, and curves on a grid of horizons, look up leaf values in broadcast arrays whose size
+depends on the trees and on a fixed block of times. Curves at each row's own time, or at all
+training event times, join the table of leaf curves instead.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenure.operators.scan import grouped_scan
-from tenure.operators.survival import kaplan_meier, nelson_aalen, risk_table
+from tenure.operators.survival import kaplan_meier, nelson_aalen, risk_table, value_at_points
 
 #: Histogram cells that a task gathers before it hands them on.
 HISTOGRAM_CELLS = 2_000_000
@@ -443,7 +444,6 @@ class CurveBlock:
     """Values of all leaf curves at a run of times, for use in tasks."""
 
     times: np.ndarray
-    until: float  # first time of the next block
     leaf_no: np.ndarray  # [model, tree, node] row of ``values``
     values: np.ndarray  # [leaf, time]
 
@@ -472,15 +472,17 @@ def curve_blocks(spark: SparkSession, forest: Forest, grid: list[float]) -> Iter
         .checkpoint(eager=True)
     )
     width = min(CURVE_TIMES, max(1, CURVE_CELLS // (n_leaves + 1)))
+    reached = np.ones(n_leaves + 1)
     for start in range(0, len(times), width):
         stop = min(start + width, len(times))
-        slot = F.greatest("slot", F.lit(start)).alias("slot")
-        cells = steps.where(F.col("slot") < stop).groupBy("model", "tree", "leaf", slot).agg(F.min("survival").alias("s")).toPandas()
+        cells = steps.where(F.col("slot").between(start, stop - 1)).toPandas()
         values = np.ones((n_leaves + 1, stop - start))
         row = leaf_no[np.searchsorted(forest.models, cells["model"]), cells["tree"], cells["leaf"]]
-        values[row, cells["slot"] - start] = cells["s"]
-        until = float(times[stop]) if stop < len(times) else np.inf
-        yield CurveBlock(times[start:stop], until, leaf_no, np.minimum.accumulate(values, axis=1))
+        values[row, cells["slot"] - start] = cells["survival"]
+        values[:, 0] = np.minimum(values[:, 0], reached)
+        values = np.minimum.accumulate(values, axis=1)
+        reached = values[:, -1].copy()
+        yield CurveBlock(times[start:stop], leaf_no, values)
 
 
 def map_curves(spark: SparkSession, forest: Forest, rows: DataFrame, grid: list[float], schema: str,
@@ -530,35 +532,59 @@ def predict_curves(spark: SparkSession, forest: Forest, rows: DataFrame, grid: l
     return map_curves(spark, forest, rows, grid, "model int, key long, time double, survival double", long, key)
 
 
-def survival_at(spark: SparkSession, forest: Forest, rows: DataFrame, at: str, grid: list[float],
-                key: str = "restaurant_id", carry: list[str] | None = None) -> DataFrame:
-    """(model, key, ``at``, carried columns, survival): each row's curve at its own time, with one look-up per row and tree.
-
-    ``grid`` holds the training event times, where curves step; before the first a curve is 1.
-    """
-    taken, ddl = _prediction_rows(rows, key, [at, *(carry or [])])
+def reached_leaves(spark: SparkSession, forest: Forest, rows: DataFrame, key: str, carry: list[str]) -> DataFrame:
+    """One row per row and tree: model, key, carried columns, tree and leaf."""
+    taken, ddl = _prediction_rows(rows, key, carry)
     reached = _reached(spark, forest)
 
-    def over(block: CurveBlock) -> DataFrame:
-        shared = spark.sparkContext.broadcast(block)
+    def leaves(batches):
+        for pdf in batches:
+            if not pdf.empty:
+                _, leaf = reached(pdf)
+                n, trees = leaf.shape
+                out = pdf.drop(columns="x").iloc[np.repeat(np.arange(n), trees)]
+                yield out.assign(tree=np.tile(np.arange(trees), n), leaf=leaf.ravel())
 
-        def values(batches):
-            b = shared.value
-            for pdf in batches:
-                if not pdf.empty:
-                    m, leaf = reached(pdf)
-                    column = np.searchsorted(b.times, pdf[at].to_numpy(), side="right") - 1
-                    row = b.leaf_no[m[:, None], np.arange(leaf.shape[1])[None, :], leaf]
-                    yield pdf.drop(columns="x").assign(survival=b.values[row, column[:, None]].mean(axis=1))
+    return taken.mapInPandas(leaves, f"{ddl}, tree int, leaf int")
 
-        inside = taken.where((F.col(at) >= float(block.times[0])) & (F.col(at) < F.lit(float(block.until))))
-        return inside.mapInPandas(values, f"{ddl}, survival double")
 
-    early = F.col(at) < float(min(grid)) if grid else F.lit(True)
-    out = taken.where(early).drop("x").withColumn("survival", F.lit(1.0))
-    for block in curve_blocks(spark, forest, grid) if grid else ():
-        out = out.unionByName(over(block))
-    return out
+def survival_at(spark: SparkSession, forest: Forest, rows: DataFrame, at: str, key: str = "restaurant_id",
+                carry: list[str] | None = None) -> DataFrame:
+    """(model, key, ``at``, carried columns, survival): each row's curve at its own time.
+
+    The leaf that a row reaches in each tree is looked up at the row's time in the table of
+    leaf curves, all in one distributed scan; work grows with rows x trees plus curve steps.
+    """
+    carried = [at, *(carry or [])]
+    points = reached_leaves(spark, forest, rows, key, carried).withColumnRenamed(at, "time")
+    steps = forest.leaves.where("events > 0").select(
+        "model", "tree", "leaf", "time", (F.lit(1.0) - F.col("events") / F.col("at_risk")).alias("_factor")
+    )
+    read = value_at_points(steps, points, ["model", "tree", "leaf"], "_factor", "_s").withColumnRenamed("time", at)
+    # One value per tree, added in order, so that equal rows get equal results.
+    values = F.array_sort(F.collect_list("_s"))
+    mean = F.aggregate(values, F.lit(0.0), lambda total, v: total + v) / F.size(values)
+    return read.groupBy("model", "key", *carried).agg(F.least(mean, F.lit(1.0)).alias("survival"))
+
+
+def survival_curves(spark: SparkSession, forest: Forest, rows: DataFrame, times: DataFrame,
+                    key: str = "restaurant_id") -> DataFrame:
+    """(model, key, time, survival) of each row at every one of ``times`` (column ``time``).
+
+    A row's curve falls where the curves of its leaves do, by their drop over the number of
+    trees. Drops and asked times are put in order and summed up in one distributed scan.
+    """
+    leaf = ["model", "tree", "leaf"]
+    steps = grouped_scan(forest.leaves.where("events > 0").select(*leaf, "time", "survival"), leaf, ["time"], lags={"_before": "survival"})
+    share = (F.coalesce("_before", F.lit(1.0)) - F.col("survival")) / forest.params.n_trees
+    drops = reached_leaves(spark, forest, rows, key, []).join(steps.select(*leaf, "time", share.alias("_drop")), leaf)
+    drops = drops.groupBy("model", "key", "time").agg(F.sum("_drop").alias("_drop"), F.lit(0).alias("_asked"))
+    # Every row is asked at every time: the result has just these rows.
+    asked = times.select("time").distinct().crossJoin(rows.select(F.col("model").cast("int").alias("model"), F.col(key).cast("long").alias("key")))
+    asked = asked.select("model", "key", "time", F.lit(0.0).alias("_drop"), F.lit(1).alias("_asked"))
+    summed = grouped_scan(drops.unionByName(asked), ["model", "key"], ["time", "_asked"], sums={"_fallen": "_drop"})
+    survival = F.greatest(F.lit(0.0), F.lit(1.0) - F.col("_fallen"))
+    return summed.where("_asked = 1").select("model", "key", "time", survival.alias("survival"))
 
 
 def node_table(spark: SparkSession, forest: Forest) -> DataFrame:

@@ -22,6 +22,7 @@ from tenure.operators.forest import (
     predict_risk,
     save_forest,
     survival_at,
+    survival_curves,
 )
 from tenure.operators.prepare import MeanImputer, PopulationScaler, survival_target
 from tenure.operators.profile import global_position
@@ -37,6 +38,8 @@ from tenure.sources.store import read_csv, write_version
 FOREST = ForestParams()
 IMPORTANCE_REPEATS = 10
 IMPORTANCE_SEED = 42
+#: Times that the wide form of curves has columns for.
+MAX_TIME_COLUMNS = 10_000
 
 
 def _valid_rows(features: DataFrame) -> DataFrame:
@@ -44,60 +47,68 @@ def _valid_rows(features: DataFrame) -> DataFrame:
     return valid.join(features.select("restaurant_id", *MODEL_FEATURES), "restaurant_id")
 
 
-def fold_frames(rows: DataFrame, k: int = FOLDS, seed: int = FOLD_SEED):
-    """Training and test frames of every fold, prepared with that fold's own statistics.
+def learned_scales(train: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
+    """Mean and population deviation of every feature per ``model``, from one aggregation of its training rows.
 
-    Each row is training data for the k-1 folds it is not in. Means and population deviations of every model come from one grouped
-    aggregation; a mean-imputed column keeps its mean, and its deviation shrinks by
-    sqrt(non-null share). Returns (train, test) with model, restaurant_id, x, time, event.
+    A mean-imputed column keeps its mean, and its deviation shrinks by sqrt(non-null share).
     """
-    folds = kfold_assign(rows, "restaurant_id", k, seed)
-    tagged = rows.join(folds, "restaurant_id").checkpoint(eager=True)
-    train = tagged.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))).where("model != fold")
     aggs = [F.count(F.lit(1)).alias("_n")]
-    for c in MODEL_FEATURES:
+    for c in features:
         v = F.col(c).cast("double")
         aggs += [F.avg(v).alias(f"m_{c}"), F.var_pop(v).alias(f"v_{c}"), F.count(v).alias(f"c_{c}")]
     stats = train.groupBy("model").agg(*aggs).collect()
-    empty = sorted({c for r in stats for c in MODEL_FEATURES if r[f"c_{c}"] == 0})
+    empty = sorted({c for r in stats for c in features if r[f"c_{c}"] == 0})
     if empty:
         raise ValueError(f"cannot impute columns that are NULL on every row: {', '.join(empty)}")
     recs = []
     for r in stats:
-        for c in MODEL_FEATURES:
+        for c in features:
             sd = float(np.sqrt(r[f"v_{c}"] * r[f"c_{c}"] / r["_n"])) if r[f"v_{c}"] else 0.0
             recs.append((int(r["model"]), c, float(r[f"m_{c}"]), sd if sd > 0 else 1.0))
-    spark = rows.sparkSession
-    # One row per (model, feature): bounded by folds x features.
-    stat_df = spark.createDataFrame(recs, "model int, feature string, mean double, scale double")
-    wide = stat_df.groupBy("model").pivot("feature", MODEL_FEATURES).agg(F.first(F.struct("mean", "scale")))
-
-    def prepared(df: DataFrame) -> DataFrame:
-        j = df.join(F.broadcast(wide.withColumnsRenamed({c: f"s_{c}" for c in MODEL_FEATURES})), "model")
-        x = F.array(
-            *[
-                (F.coalesce(F.col(c).cast("double"), F.col(f"s_{c}.mean")) - F.col(f"s_{c}.mean")) / F.col(f"s_{c}.scale")
-                for c in MODEL_FEATURES
-            ]
-        )
-        return j.select("model", "restaurant_id", x.alias("x"), "time", "event", "fold")
-
-    test = tagged.withColumn("model", F.col("fold"))
-    return prepared(train), prepared(test)
-
-
-def _fit(spark, train: DataFrame, params: ForestParams = FOREST):
+    # One row per (model, feature): bounded by models x features.
+    stat_df = train.sparkSession.createDataFrame(recs, "model int, feature string, mean double, scale double")
+    wide = stat_df.groupBy("model").pivot("feature", features).agg(F.first(F.struct("mean", "scale")))
+    return wide.withColumnsRenamed({c: f"s_{c}" for c in features})
+
+
+def prepared(df: DataFrame, scales: DataFrame, features: list[str] = MODEL_FEATURES, carry: tuple[str, ...] = ()) -> DataFrame:
+    """model, restaurant_id, x (imputed and scaled features), time, event and the carried columns."""
+    x = F.array(
+        *[
+            (F.coalesce(F.col(c).cast("double"), F.col(f"s_{c}.mean")) - F.col(f"s_{c}.mean")) / F.col(f"s_{c}.scale")
+            for c in features
+        ]
+    )
+    return df.join(F.broadcast(scales), "model").select("model", "restaurant_id", x.alias("x"), "time", "event", *carry)
+
+
+def fold_frames(rows: DataFrame, k: int = FOLDS, seed: int = FOLD_SEED, global_scales: bool = False):
+    """Training and test frames of every fold.
+
+    Each row is training data for the k-1 folds it is not in. Every fold is prepared with the
+    statistics of its own training rows, or with ``global_scales`` with those of all rows.
+    Returns (train, test) with model, restaurant_id, x, time, event, fold.
+    """
+    folds = kfold_assign(rows, "restaurant_id", k, seed)
+    tagged = rows.join(folds, "restaurant_id").checkpoint(eager=True)
+    every = tagged.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+    train = every.where("model != fold")
+    scales = learned_scales(every if global_scales else train)
+    return prepared(train, scales, carry=("fold",)), prepared(tagged.withColumn("model", F.col("fold")), scales, carry=("fold",))
+
+
+def fit_rows(spark, train: DataFrame, params: ForestParams = FOREST, features: list[str] = MODEL_FEATURES):
     return fit_forest(spark, train.withColumnRenamed("x", "_x").select(
         "model", "restaurant_id", "time", "event",
-        *[F.col("_x")[i].alias(c) for i, c in enumerate(MODEL_FEATURES)],
-    ), MODEL_FEATURES, params)
+        *[F.col("_x")[i].alias(c) for i, c in enumerate(features)],
+    ), features, params)
 
 
 def _validated(spark, data_dir, params=FOREST):
     rows = _valid_rows(inputs.features(spark, data_dir))
     train, test = fold_frames(rows)
     train, test = train.checkpoint(eager=True), test.checkpoint(eager=True)
-    forest = _fit(spark, train, params)
+    forest = fit_rows(spark, train, params)
     return forest, train, test
 
 
@@ -321,7 +332,7 @@ def train_final_model(spark: SparkSession, data_dir: str, folder: str, params: F
         folds, test = fold_frames(rows)
         train, test = train.unionByName(folds.drop("fold")), test.checkpoint(eager=True)
     train = train.checkpoint(eager=True)
-    forest = _fit(spark, train, params)
+    forest = fit_rows(spark, train, params)
     save_model(f"{folder}/model", imputer, scaler, forest, FOLDS)
     return forest, train, test, rows
 
@@ -341,13 +352,13 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics.append(("c_index_mean", float(np.mean(c_values)) if c_values else None))
     metrics.append(("mean_brier", mean_brier))
     metrics.append(("train_rows", float(rows.count())))
-    metrics.append(("holdout_rows", float(spark.read.schema(HOLDOUT_SCHEMA).option("header", True).csv(f"{folder}/holdout_csv").count())))
+    metrics.append(("holdout_rows", float(read_csv(spark, f"{folder}/holdout_csv", HOLDOUT_SCHEMA).count())))
     return spark.createDataFrame(metrics, "metric string, value double")
 
 
-def event_times(forest) -> list[float]:
+def event_times(forest) -> DataFrame:
     """Distinct event times of the training rows that the forest's trees drew."""
-    return forest.leaves.where("events > 0").select("time").distinct().toPandas()["time"].tolist()
+    return forest.leaves.where("events > 0").select("time").distinct()
 
 
 def score_holdout(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -358,33 +369,44 @@ def score_holdout(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
     holdout = read_csv(spark, f"{folder}/holdout_csv", HOLDOUT_SCHEMA)
     preparation, forest = load_model(spark, f"{folder}/model")
     model_id = int(forest.extra["scoring_model"])
-    prepared = with_model_inputs(preparation.transform(holdout.select("restaurant_id", *MODEL_FEATURES)), model_id)
-    curves = predict_curves(spark, forest, prepared, event_times(forest))
+    rows = with_model_inputs(preparation.transform(holdout.select("restaurant_id", *MODEL_FEATURES)), model_id)
+    curves = survival_curves(spark, forest, rows, event_times(forest))
     named = curves.join(holdout.select(F.col("restaurant_id").alias("key"), "fantasy_name"), "key").select(
         F.col("key").alias("restaurant_id"), "fantasy_name", "time", "survival"
     )
-    return named, prepared
+    return named, rows
 
 
-def write_scores(curves: DataFrame, prepared: DataFrame, folder: str) -> None:
+def write_scores(curves: DataFrame, scored: DataFrame, folder: str) -> None:
     """Wide predictions, one ``Day_<time>`` column per time with seven decimals, and the scored inputs.
 
-    Times that agree in seven decimals share a column, which holds the curve after the last of them.
+    Times that agree in seven decimals share a column, which holds the curve after the last of
+    them. All curves have the same times. More than MAX_TIME_COLUMNS columns raise an error:
+    such curves are only useful in long form.
     """
-    labelled = curves.withColumn("label", F.format_string("Day_%.7f", F.col("time")))
-    labels = [r[0] for r in labelled.groupBy("label").agg(F.min("time").alias("time")).orderBy("time").collect()]
-    wide = labelled.groupBy("restaurant_id", "fantasy_name").pivot("label", labels).agg(F.min("survival"))
+    label = F.format_string("Day_%.7f", F.col("time")).alias("label")
+    times = curves.groupBy(label).agg(F.min("time").alias("time")).orderBy("time").limit(MAX_TIME_COLUMNS + 1).collect()
+    if len(times) > MAX_TIME_COLUMNS:
+        raise ValueError(f"curves have more than {MAX_TIME_COLUMNS} times; read them in long form")
+    points = curves.groupBy("restaurant_id", "fantasy_name", label).agg(F.min("time").alias("time"), F.min("survival").alias("survival"))
+    curve = F.array_sort(F.collect_list(F.struct("time", "survival")))["survival"].alias("curve")
+    wide = points.groupBy("restaurant_id", "fantasy_name").agg(curve)
+    wide = wide.select("restaurant_id", "fantasy_name", *[F.get("curve", F.lit(k)).alias(t["label"]) for k, t in enumerate(times)])
     wide.write.mode("errorifexists").parquet(f"{folder}/predictions_wide")
-    prepared.drop("x").write.mode("errorifexists").parquet(f"{folder}/scored_inputs")
+    scored.drop("x").write.mode("errorifexists").parquet(f"{folder}/scored_inputs")
 
 
-def score_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a model, then, as a separate step, score the saved holdout from files only."""
-    folder = shared_dir(spark, "churn_scoring")
-    train_final_model(spark, data_dir, folder)
-    curves, prepared = score_holdout(spark, folder)
+def score_cohort(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Curves of the holdout saved beside the model in ``folder``, from these files only; without a folder, a model is trained first.
+
+    Wide predictions and the scored inputs are written to a new folder.
+    """
+    if folder is None:
+        folder = shared_dir(spark, "churn_model")
+        train_final_model(spark, data_dir, folder)
+    curves, scored = score_holdout(spark, folder)
     curves = curves.checkpoint(eager=True)
-    write_scores(curves, prepared, folder)
+    write_scores(curves, scored, shared_dir(spark, "churn_scoring"))
     return curves
 
 
@@ -411,30 +433,32 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "key").select(F.col("key").alias("restaurant_id"), "risk_fitted", "risk_loaded")
 
 
-def customers_at_risk(spark: SparkSession, features: DataFrame, folder: str, days: float = 210.0) -> DataFrame:
-    """Chance that each present customer cancels within ``days``, by the model saved under ``folder``.
+def risk_within(spark: SparkSession, forest, rows: DataFrame, age: str, days: float = 210.0) -> DataFrame:
+    """model, restaurant_id, survival_now and cancel_risk of rows with model, restaurant_id, x and an age in days.
 
-    ``survival_now`` is the predicted curve at the customer's age; ``cancel_risk`` is the share of
-    it that is lost ``days`` later, NULL where the curve has already reached 0.
+    ``survival_now`` is the predicted curve at the row's age; ``cancel_risk`` is the share of it
+    that is lost ``days`` later, NULL where the curve has already reached 0.
     """
-    preparation, forest = load_model(spark, f"{folder}/model")
-    valid, _ = survival_target(features.where("is_deleted = 0"))
-    rows = features.join(valid.select("restaurant_id"), "restaurant_id", "left_semi")
     # Two points on each curve: today and the horizon.
-    ages = F.explode(F.array(F.lit(0.0), F.lit(float(days)))).alias("ahead")
-    points = with_model_inputs(
-        preparation.transform(rows.select("restaurant_id", "survival_days", *MODEL_FEATURES)), int(forest.extra["scoring_model"])
-    ).select("model", "restaurant_id", "x", "survival_days", ages)
-    points = points.withColumn("age", F.col("survival_days") + F.col("ahead")).checkpoint(eager=True)
-    read = survival_at(spark, forest, points, "age", event_times(forest), carry=["ahead"])
-    pairs = read.groupBy(F.col("key").alias("restaurant_id")).agg(
+    points = rows.select("model", "restaurant_id", "x", F.col(age).alias("_age"), F.explode(F.array(F.lit(0.0), F.lit(float(days)))).alias("ahead"))
+    points = points.withColumn("age", F.col("_age") + F.col("ahead")).checkpoint(eager=True)
+    pairs = survival_at(spark, forest, points, "age", carry=["ahead"]).groupBy("model", F.col("key").alias("restaurant_id")).agg(
         F.max(F.when(F.col("ahead") == 0, F.col("survival"))).alias("survival_now"),
         F.max(F.when(F.col("ahead") > 0, F.col("survival"))).alias("_later"),
     )
-    risk = F.when(F.col("survival_now") > 0, F.lit(1.0) - F.col("_later") / F.col("survival_now"))
-    return rows.join(pairs, "restaurant_id").select(
-        "restaurant_id", "fantasy_name", "mrr", "survival_days", "survival_now", risk.alias("cancel_risk")
-    )
+    # Rounded, so that a curve that does not fall gives exactly 0.
+    risk = F.when(F.col("survival_now") > 0, F.greatest(F.lit(0.0), F.round(F.lit(1.0) - F.col("_later") / F.col("survival_now"), 12)))
+    return pairs.select("model", "restaurant_id", "survival_now", risk.alias("cancel_risk"))
+
+
+def customers_at_risk(spark: SparkSession, features: DataFrame, folder: str, days: float = 210.0) -> DataFrame:
+    """Chance that each present customer cancels within ``days``, by the model saved under ``folder``."""
+    preparation, forest = load_model(spark, f"{folder}/model")
+    valid, _ = survival_target(features.where("is_deleted = 0"))
+    rows = features.join(valid.select("restaurant_id"), "restaurant_id", "left_semi")
+    inputs_ = preparation.transform(rows.select("restaurant_id", "survival_days", *MODEL_FEATURES))
+    scored = risk_within(spark, forest, with_model_inputs(inputs_, int(forest.extra["scoring_model"])), "survival_days", days)
+    return rows.join(scored, "restaurant_id").select("restaurant_id", "fantasy_name", "mrr", "survival_days", "survival_now", "cancel_risk")
 
 
 def score_active_restaurants(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from tenure.operators.forest import (
     predict_risk,
     save_forest,
     survival_at,
+    survival_curves,
 )
 from tenure.plans import inputs, model
 from tenure.operators.split import best_splits
@@ -152,7 +153,12 @@ def test_curves_are_means_of_leaf_curves(spark):
 
     for r in got.itertuples():
         assert r.survival == pytest.approx(by_hand(pdf.loc[r.key, FEATURES].to_numpy(float), r.time), abs=1e-12)
-    own = survival_at(spark, forest, rows.where("restaurant_id < 20"), "time", steps).toPandas()
+    asked = spark.createDataFrame([(float(t),) for t in grid], "time double")
+    whole = survival_curves(spark, forest, rows.where("restaurant_id < 20"), asked).toPandas()
+    assert len(whole) == 20 * len(grid)
+    for r in whole.itertuples():
+        assert r.survival == pytest.approx(by_hand(pdf.loc[r.key, FEATURES].to_numpy(float), r.time), abs=1e-12)
+    own = survival_at(spark, forest, rows.where("restaurant_id < 20"), "time").toPandas()
     assert len(own) == 20
     for r in own.itertuples():
         assert r.survival == pytest.approx(by_hand(pdf.loc[r.key, FEATURES].to_numpy(float), r.time), abs=1e-12)
@@ -175,6 +181,33 @@ def test_saved_model_scores_like_the_trained_one(spark, small_dir, tmp_path):
     present = features.where("is_deleted = 0 and survival_days >= 0")
     assert sorted(scores.restaurant_id) == sorted(r[0] for r in present.select("restaurant_id").collect())
     assert scores.survival_now.between(0, 1).all() and scores.cancel_risk.dropna().between(0, 1).all()
-    last = max(model.event_times(loaded))
+    last = model.event_times(loaded).agg(F.max("time")).first()[0]
     assert (scores[scores.survival_days >= last].cancel_risk.dropna() == 0).all()
     assert (scores.cancel_risk > 0).any()
+
+
+def test_wide_scores_equal_long_curves(spark, tmp_path, monkeypatch):
+    # Two times that agree in seven decimals share a column with the later value.
+    curves = spark.createDataFrame(
+        [(k, f"name {k}", t, s / (k + 1)) for k in range(3) for t, s in [(12.0, 0.8), (3.5, 1.0), (12.00000001, 0.6)]],
+        "restaurant_id long, fantasy_name string, time double, survival double",
+    )
+    scored = spark.createDataFrame([(0, [1.0])], "restaurant_id long, x array<double>")
+    model.write_scores(curves, scored, str(tmp_path / "scores"))
+    wide = spark.read.parquet(str(tmp_path / "scores" / "predictions_wide"))
+    assert wide.columns == ["restaurant_id", "fantasy_name", "Day_3.5000000", "Day_12.0000000"]
+    assert sorted(map(tuple, wide.collect())) == [(k, f"name {k}", 1 / (k + 1), 0.6 / (k + 1)) for k in range(3)]
+    monkeypatch.setattr(model, "MAX_TIME_COLUMNS", 1)
+    with pytest.raises(ValueError, match="long form"):
+        model.write_scores(curves, scored, str(tmp_path / "too_wide"))
+
+
+def test_saved_holdout_is_scored_from_its_folder(spark, small_dir, tmp_path):
+    _, _, _, rows = model.train_final_model(spark, small_dir, str(tmp_path), ForestParams(n_trees=5, max_depth=4))
+    first, again = (model.score_cohort(spark, small_dir, str(tmp_path)).toPandas() for _ in range(2))
+    assert first.restaurant_id.nunique() == 25 and not set(first.restaurant_id) & {r[0] for r in rows.select("restaurant_id").collect()}
+    assert first.groupby("restaurant_id").time.nunique().nunique() == 1 and first.survival.between(0, 1).all()
+    for _, curve in first.sort_values("time").groupby("restaurant_id"):
+        assert (np.diff(curve.survival) <= 1e-12).all()
+    merged = first.merge(again, on=["restaurant_id", "time"])
+    assert len(merged) == len(first) and np.allclose(merged.survival_x, merged.survival_y, atol=1e-12)
