@@ -31,12 +31,12 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenure.operators.scan import grouped_scan
-from tenure.operators.survival import kaplan_meier, nelson_aalen, risk_table, value_at_points
+from tenure.operators.survival import risk_table, survival_and_hazard, value_at_points
 
 #: Histogram cells that a task gathers before it hands them on.
 HISTOGRAM_CELLS = 2_000_000
@@ -164,6 +164,33 @@ def _route(x: np.ndarray, model_idx: np.ndarray, feat: np.ndarray, value: np.nda
     return node
 
 
+def _training_rows(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(
+        F.col("model").cast("int").alias("model"),
+        F.col(key).cast("long").alias("key"),
+        "x",
+        F.col("time").cast("double").alias("time"),
+        F.col("event").cast("int").alias("event"),
+    )
+
+
+def cut_to_depth(spark: SparkSession, forest: Forest, rows: DataFrame, depth: int, key: str = "restaurant_id") -> Forest:
+    """The forest that the same training rows (model, key, x, time, event) give with a smaller ``max_depth``.
+
+    Splits depend only on what lies above them, so the upper levels stay and just the leaves are fitted anew.
+    """
+    above = np.arange(forest.split_feature.shape[2]) < 2**depth - 1
+    cut = Forest(
+        replace(forest.params, max_depth=depth),
+        forest.features,
+        forest.models,
+        np.where(above, forest.split_feature, -1)[:, :, : 2 ** (depth + 1) - 1],
+        np.where(above, forest.split_value, np.inf)[:, :, : 2 ** (depth + 1) - 1],
+    )
+    _fit_leaves(spark, cut, _training_rows(rows, key))
+    return cut
+
+
 def fit_forest(
     spark: SparkSession,
     rows: DataFrame,
@@ -177,13 +204,7 @@ def fit_forest(
     max_nodes = 2 ** (params.max_depth + 1) - 1
     model_pos = {m: i for i, m in enumerate(models)}
 
-    base = rows.select(
-        F.col("model").cast("int").alias("model"),
-        F.col(key).cast("long").alias("key"),
-        F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
-        F.col("time").cast("double").alias("time"),
-        F.col("event").cast("int").alias("event"),
-    )
+    base = _training_rows(rows.withColumn("x", F.array(*[F.col(c).cast("double") for c in features])), key)
     # Rows are hashed over at least the cluster's parallelism, so every level's routing
     # and histogram work runs in parallel tasks, then the table is checkpointed once.
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -398,7 +419,7 @@ def _fit_leaves(spark: SparkSession, forest: Forest, base: DataFrame) -> None:
     members = _leaf_members(spark, forest, base)
     group = ["model", "tree", "leaf"]
     risk = risk_table(members, group, weight_col="weight")
-    curves = nelson_aalen(kaplan_meier(risk, group), group).checkpoint(eager=True)
+    curves = survival_and_hazard(risk, group).checkpoint(eager=True)
     # Risk of a leaf: its cumulative hazard summed over the model's distinct training event
     # times, i.e. each hazard step times the number of event times at or after it.
     event_times = base.where(F.col("event") == 1).select("model", "time").distinct().withColumn("_one", F.lit(1).cast("long"))
@@ -424,10 +445,7 @@ def predict_risk(spark: SparkSession, forest: Forest, rows: DataFrame, key: str
                  carry: list[str] | None = None) -> DataFrame:
     """(model, key, carried columns, risk): the mean over trees of the leaf risk each row reaches."""
     taken, ddl = _prediction_rows(rows, key, carry or [])
-    leaf_risk = forest.leaf_risk.toPandas()  # one row per leaf
-    table = np.zeros(forest.split_feature.shape)
-    table[np.searchsorted(forest.models, leaf_risk["model"]), leaf_risk["tree"], leaf_risk["leaf"]] = leaf_risk["risk"]
-    shared, reached = spark.sparkContext.broadcast(table), _reached(spark, forest)
+    shared, reached = spark.sparkContext.broadcast(leaf_risks(forest)), _reached(spark, forest)
 
     def risks(batches):
         for pdf in batches:
@@ -439,6 +457,31 @@ def predict_risk(spark: SparkSession, forest: Forest, rows: DataFrame, key: str
     return taken.mapInPandas(risks, f"{ddl}, risk double")
 
 
+def leaf_risks(forest: Forest) -> np.ndarray:
+    """[model, tree, node] risk of every leaf."""
+    leaf_risk = forest.leaf_risk.toPandas()  # one row per leaf
+    table = np.zeros(forest.split_feature.shape)
+    table[np.searchsorted(forest.models, leaf_risk["model"]), leaf_risk["tree"], leaf_risk["leaf"]] = leaf_risk["risk"]
+    return table
+
+
+def risk_column(spark: SparkSession, forest: Forest, x: Column) -> Column:
+    """Risk of rows with the feature array ``x`` by a forest of one model: the mean over trees of the leaf risks."""
+    shared = spark.sparkContext.broadcast((forest.split_feature, forest.split_value, leaf_risks(forest)))
+    depth = forest.params.max_depth
+
+    def risks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        feature, value, risk = shared.value
+        for xs in batches:
+            if len(xs):
+                leaf = _route(np.stack(xs.to_numpy()), np.zeros(len(xs), dtype=np.int64), feature, value, depth)
+                yield pd.Series(risk[0, np.arange(leaf.shape[1])[None, :], leaf].mean(axis=1))
+            else:
+                yield pd.Series([], dtype=np.float64)
+
+    return F.pandas_udf(risks, T.DoubleType(), F.PandasUDFType.SCALAR_ITER)(x)
+
+
 @dataclass
 class CurveBlock:
     """Values of all leaf curves at a run of times, for use in tasks."""

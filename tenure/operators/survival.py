@@ -50,6 +50,13 @@ def nelson_aalen(risk: DataFrame, group_cols: list[str]) -> DataFrame:
     return grouped_scan(risk.withColumn("_step", step), group_cols, ["time"], sums={"hazard": "_step"}).drop("_step")
 
 
+def survival_and_hazard(risk: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Adds ``survival`` and ``hazard``, as ``kaplan_meier`` and ``nelson_aalen`` do, in one scan."""
+    step = F.col("events").cast("double") / F.col("at_risk").cast("double")
+    steps = risk.withColumn("_step", step).withColumn("_factor", F.lit(1.0) - F.col("_step"))
+    return grouped_scan(steps, group_cols, ["time"], sums={"hazard": "_step"}, products={"survival": "_factor"}).drop("_step", "_factor")
+
+
 def censoring_survival(risk: DataFrame, group_cols: list[str]) -> DataFrame:
     """Adds ``g``: reverse Kaplan-Meier of censoring, product of (1 - c/(n - d)); events leave first."""
     free = F.col("at_risk") - F.col("events")

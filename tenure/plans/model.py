@@ -42,7 +42,7 @@ IMPORTANCE_SEED = 42
 MAX_TIME_COLUMNS = 10_000
 
 
-def _valid_rows(features: DataFrame) -> DataFrame:
+def valid_rows(features: DataFrame) -> DataFrame:
     valid, _ = survival_target(features)
     return valid.join(features.select("restaurant_id", *MODEL_FEATURES), "restaurant_id")
 
@@ -105,7 +105,7 @@ def fit_rows(spark, train: DataFrame, params: ForestParams = FOREST, features: l
 
 
 def _validated(spark, data_dir, params=FOREST):
-    rows = _valid_rows(inputs.features(spark, data_dir))
+    rows = valid_rows(inputs.features(spark, data_dir))
     train, test = fold_frames(rows)
     train, test = train.checkpoint(eager=True), test.checkpoint(eager=True)
     forest = fit_rows(spark, train, params)
@@ -131,7 +131,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split_model(spark, data_dir, params=FOREST):
     """Forest trained on the evaluation split's training rows (ids not divisible by 5), with its test rows."""
-    rows = _valid_rows(inputs.features(spark, data_dir))
+    rows = valid_rows(inputs.features(spark, data_dir))
     is_test = F.pmod("restaurant_id", F.lit(5)) == 0
     tagged = rows.withColumn("fold", F.when(is_test, 0).otherwise(1))
     imputer = MeanImputer(inputCols=MODEL_FEATURES).fit(tagged.where(~is_test))
@@ -268,7 +268,7 @@ def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_logrank_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, the exact threshold maximising the log-rank statistic over all rows (no bootstrap)."""
-    rows = _valid_rows(inputs.features(spark, data_dir))
+    rows = valid_rows(inputs.features(spark, data_dir))
     imputed = MeanImputer(inputCols=MODEL_FEATURES).fit(rows).transform(rows)
     return best_splits(imputed, MODEL_FEATURES)
 
@@ -322,7 +322,7 @@ def train_final_model(spark: SparkSession, data_dir: str, folder: str, params: F
     flagged = split_holdout(features).checkpoint(eager=True)
     write_holdout(flagged, folder)
     training = flagged.where(~F.col("is_holdout")).select(*FEATURE_TABLE_COLUMNS)
-    rows = _valid_rows(training).checkpoint(eager=True)
+    rows = valid_rows(training).checkpoint(eager=True)
     imputer = MeanImputer(inputCols=MODEL_FEATURES).fit(rows)
     imputed = imputer.transform(rows)
     scaler = PopulationScaler(inputCols=MODEL_FEATURES).fit(imputed)
