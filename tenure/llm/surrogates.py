@@ -15,24 +15,30 @@ from pyspark.sql import functions as F
 
 from tenure.llm.store import written
 
+#: A capitalised name, which apostrophes and hyphens may divide: O'Neil, Jean-Paul.
+NAME = r"\p{Lu}['’]?\p{L}++(?:['’-]\p{L}++)*+"
+#: Titles that announce a name.
+TITLES = "Mrs?|Ms|Mx|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle|Señora|Señorita|Señor|Sra|Sr|Г-н|Г-жа"
 #: What is looked for, in this order.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}+(?![0-9A-Za-z])",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
-    "phone": r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
+    "phone": r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
+    r"|(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9.-])"
+    r"|(?<![0-9+./-])0[0-9]{2,4}[ /][0-9]{3,4}(?:[ -]?[0-9]{2,4}){1,2}(?![0-9])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
-    "person": r"(?<!\p{L})(?:Mrs?|Ms|Herr|Frau|Monsieur|Madame|Señora?|Г-н|Г-жа)\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
+    "person": rf"(?<!\p{{L}})(?:{TITLES})\.? {NAME}(?: (?:{NAME}|\p{{Lu}}\.)){{0,3}}",
 }
 ANY = "|".join(PATTERNS.values())
 #: Kind of the entities that tell people with one last name apart.
 FULL_NAME = "full name"
 #: Every match of a pattern holds one of these; texts without them need no closer look.
-HINT = "@|[0-9][0-9.]|[0-9A-Fa-f]{12}|Mr|Ms|Herr|Frau|Monsieur|Madame|Señor|Г-"
+HINT = "@|[0-9][0-9.]|[0-9A-Fa-f]{12}|M[rsxlm]|Miss|Dr|Prof|Herr|Frau|Monsieur|Mad|Señor|Sr|Г-"
 
-FEMALE = r"^(?:Mrs|Ms|Frau|Madame|Señora|Г-жа)(?!\p{L})"
+FEMALE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Mademoiselle|Mme|Mlle|Señora|Señorita|Sra|Г-жа)(?!\p{L})"
 #: Sixteen common first names for each script and gender; where they clash, names are invented.
 FIRST_NAMES = {
     ("latin", "male"): "Adam Ben Carl David Emil Felix Georg Hugo Ivan Jan Karl Leo Max Noah Oscar Paul",
@@ -63,11 +69,10 @@ def kind_of(entity: Column) -> Column:
 
 
 def core_of(entity: Column, kind: Column) -> Column:
-    """What makes two mentions the same entity: digits, lower-cased text, or the last name."""
+    """What makes two mentions the same entity: digits or lower-cased text. People are told apart by `surnames` and `person_of`."""
     digits = F.regexp_replace(entity, "[^0-9]", "")
     return (
         F.when(kind.isin("phone", "card", "social"), digits)
-        .when(kind == "person", F.substring_index(entity, " ", -1))
         .otherwise(F.lower(F.regexp_replace(entity, " ", "")))
     )
 
@@ -90,7 +95,14 @@ def _name(word: Column, digest: Column) -> Column:
 def person_of(entity: Column) -> Column:
     """Gender, first and last name of a mention with a first name: who it is, whatever the title."""
     words = F.split(entity, " ")
-    return F.concat_ws(" ", F.when(entity.rlike(FEMALE), "female").otherwise("male"), words[1], words[2])
+    return F.concat_ws(" ", F.when(entity.rlike(FEMALE), "female").otherwise("male"), words[1], F.element_at(words, -1))
+
+
+def surnames(entity: Column) -> Column:
+    """Every name after the first one, middle names included, or the only name."""
+    words = F.split(entity, " ")
+    first = F.least(F.size(words), F.lit(3))
+    return F.slice(words, first, F.size(words) - first + 1)
 
 
 def _first_name(person: Column, digest: Column, attempt: Column) -> Column:
@@ -122,20 +134,20 @@ def _respell(text: Column, digest: Column, letters: str) -> Column:
     return F.array_join(F.transform(F.split(text, ""), swap), "")
 
 
-def surrogate(entity: Column, kind: Column, digest: Column, first_name: Column | None = None) -> Column:
-    """The replacement in the entity's own format. A bare last name gives a bare last name."""
+def surrogate(entity: Column, kind: Column, digest: Column) -> Column:
+    """The replacement in the entity's own format; of people, of a single last or middle name."""
     octets = [F.conv(F.substring(digest, 2 * k + 1, 2), 16, 10) for k in range(4)]
     host = F.concat(F.substring(F.translate(digest, HEX, SOUNDS["latin"][0]), 100, 10), F.lit(".example.com"))
-    words = F.split(entity, " ")
-    last = _name(F.element_at(words, -1), digest)
-    titled = F.concat_ws(" ", words[0], F.lit(None).cast("string") if first_name is None else first_name, last)
+    last = _name(entity, digest)
+    name = F.when(entity.endswith("."), F.concat(F.substring(last, 1, 1), F.lit(".")))
+    name = name.when(entity.contains("-"), F.concat(last, F.lit("-"), _name(entity, F.substring(digest, 33, 64)))).otherwise(last)
     respelled = _respell(entity, digest, SOUNDS["latin"][0])
     country = F.when(entity.startswith("+"), 2).otherwise(1)
     return (
         F.when(kind == "email", F.concat(_respell(F.substring_index(entity, "@", 1), digest, SOUNDS["latin"][0]), F.lit("@"), host))
         .when(kind == "ip", F.concat_ws(".", *octets))
         .when(kind == "secret", _respell(entity, digest, "abcdefabcdefabcd"))
-        .when(kind == "person", F.when(F.size(words) > 1, titled).otherwise(last))
+        .when(kind == "person", name)
         .when(kind == "phone", F.concat(F.substring(entity, F.lit(1), country), F.substring(respelled, country + 1, F.length(entity))))
         .otherwise(respelled)
     )
@@ -169,15 +181,21 @@ def _redraws(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The documents with surrogates in `text`, and `n_replaced`, the number of places replaced.
 
+    Found are e-mail addresses, hexadecimal secrets of 32 digits or more, IBANs, card numbers,
+    social security numbers (123-45-6789), IPv4 addresses, phone numbers with + and country
+    code or written (743) 555-3824, 743-555-3824, 743.555.3824 or 030 1234567, and one to four
+    names after a title (TITLES). Titles that fit anyone, such as Dr, get male first names.
+
     Null texts stay null with 0 places. All other columns are kept; one named n_replaced is
     replaced. doc_id need not be unique. Keep `key` secret and the same for tables that
     must agree; after a change of the corpus a redrawn surrogate may differ.
     """
     found = docs.select("doc_id", F.explode(F.array_distinct(_found(F.col("text")))).alias("entity")).withColumn("kind", kind_of(F.col("entity")))
-    entity = F.struct("kind", core_of(F.col("entity"), F.col("kind")).alias("core"))
+    entity = F.array(F.struct("kind", core_of(F.col("entity"), F.col("kind")).alias("core")))
+    names = F.transform(surnames(F.col("entity")), lambda name: F.struct("kind", name.alias("core")))
     person = F.struct(F.lit(FULL_NAME).alias("kind"), person_of(F.col("entity")).alias("core"))
-    with_first_name = (F.col("kind") == "person") & (F.size(F.split("entity", " ")) > 2)
-    entities = F.when(with_first_name, F.array(entity, person)).otherwise(F.array(entity))
+    full = F.when(F.size(F.split("entity", " ")) > 2, F.array(person)).otherwise(F.slice(F.array(person), 1, 0))
+    entities = F.when(F.col("kind") == "person", F.concat(names, full)).otherwise(entity)
     mentions = written(found.select("doc_id", F.explode(entities).alias("e")).select("doc_id", "e.kind", "e.core"), "mentions")
     redraws = written(_redraws(mentions.select("kind", "core").distinct(), key), "redraws")
     docs = docs.drop("n_replaced")
@@ -197,9 +215,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         return F.when(F.size(F.split(entity, " ")) > 2, _first_name(person, _digest(key, kind, person, attempt), attempt))
 
     def replaced(entity: Column) -> Column:
+        def name(word: Column) -> Column:
+            kind = F.lit("person")
+            return surrogate(word, kind, _digest(key, kind, word, attempt_of(kind, word)))
+
         def of(x: Column) -> Column:
             kind, core = x["kind"], x["core"]
-            return surrogate(entity, kind, _digest(key, kind, core, attempt_of(kind, core)), first_name(entity))
+            person = F.concat_ws(" ", F.split(entity, " ")[0], first_name(entity), F.array_join(F.transform(surnames(entity), name), " "))
+            return F.when(kind == "person", person).otherwise(surrogate(entity, kind, _digest(key, kind, core, attempt_of(kind, core))))
 
         kind = kind_of(entity)
         known = F.struct(kind.alias("kind"), core_of(entity, kind).alias("core"))

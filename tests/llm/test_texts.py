@@ -65,6 +65,25 @@ def test_surrogates_keep_format_and_identity(spark):
     assert names[1] in surrogates.FIRST_NAMES["latin", "female"] and names[3] in surrogates.FIRST_NAMES["latin", "male"]
 
 
+@pytest.mark.parametrize(
+    "text,form",
+    [
+        ("Mr. John Quincy Adams left", r"Mr\. \w+ \w+ \w+ left"),
+        ("Mr. John Q. Adams left", r"Mr\. \w+ [A-Z]\. \w+ left"),
+        ("Mr. Jean-Paul Sartre left", r"Mr\. \w+ \w+ left"),
+        ("Frau Ida Meyer-Schulz left", r"Frau \w+ \w+-\w+ left"),
+        ("Señora Maria García López left", r"Señora \w+ \w+ \w+ left"),
+        ("Mr. O'Neil; Dr. Peter Smith; (743) 555-3824", r"Mr\. \w+; Dr\. \w+ \w+; \(\d{3}\) \d{3}-\d{4}"),
+        ("call 743-555-3824 or 030 1234567", r"call \d{3}-\d{3}-\d{4} or 0\d\d \d{7}"),
+    ],
+)
+def test_no_part_of_a_name_or_number_is_left(spark, text, form):
+    done = surrogates.replace_personal_data(spark.createDataFrame([(1, text, "x")], DOCS), "key").first().text
+    assert re.fullmatch(form, done)
+    parts = set(re.findall(r"\w{3,}", text)) - {"left", "call", "Frau", "Señora", "030"}
+    assert not parts & set(re.findall(r"\w{3,}", done))
+
+
 def test_people_with_one_last_name_stay_apart(spark):
     stems = ["Al", "Bo", "Cy", "Di", "Ed", "Fa", "Gu", "Hy"]
     people = [f"{title} {a}{b.lower()} Smith" for title in ("Mr.", "Mrs.") for a in stems for b in stems[:5]]
