@@ -103,48 +103,32 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     in order) and items (distinct ids, in order). Null and empty texts have no words;
     items without words or without an id match nothing. Other columns are ignored.
     """
-    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    parts = []
-    for shared in _shared_items(items):
-
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+    found = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    blocks = list(_shared_items(items))
+    for k, shared in enumerate(blocks):
+        # Texts travel on while further items wait; each row keeps what was found so far.
+        last = k == len(blocks) - 1
+        schema = HITS if last else HITS.append(pa.field("text", pa.binary()))
+
+        def search(batches: Iterator[pa.RecordBatch], shared=shared, last=last, schema=schema) -> Iterator[pa.RecordBatch]:
             tables = searchers(shared.value, window)
             for batch in batches:
                 out = []
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                    words, spans, found = words_of(text.as_py()), [], set()
+                earlier = batch.select(["spans", "items"]).to_pylist() if "spans" in batch.schema.names else [{"spans": [], "items": []}] * len(batch)
+                for doc_id, text, before in zip(batch["doc_id"].to_pylist(), batch["text"], earlier, strict=True):
+                    text = text.as_py()
+                    words, spans, items = words_of(text), [(s["first"], s["last"]) for s in before["spans"]], set(before["items"])
                     for table in tables:
                         for start, holders in table.find(words):
                             spans.append((start, start + table.length - 1))
-                            found |= holders
+                            items |= holders
                     merged = [{"first": a, "last": b} for a, b in merge_spans(spans)]
-                    out.append({"doc_id": doc_id, "n_words": len(words), "spans": merged, "items": sorted(found)})
-                yield pa.RecordBatch.from_pylist(out, schema=HITS)
-
-        parts.append(docs.mapInArrow(search, HITS_DDL))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
-    if len(parts) > 1:
-        gather = lambda name: F.flatten(F.collect_list(name))
-        found = found.groupBy("doc_id", "n_words").agg(
-            joined_spans(gather("spans")).alias("spans"), F.array_sort(F.array_distinct(gather("items"))).alias("items")
-        )
-    return found
-
+                    row = {"doc_id": doc_id, "n_words": len(words), "spans": merged, "items": sorted(items)}
+                    out.append(row if last else row | {"text": text})
+                yield pa.RecordBatch.from_pylist(out, schema=schema)
 
-def joined_spans(spans: Column) -> Column:
-    """Overlapping or adjoining spans as one, in order."""
-    kind = "array<struct<first: long, last: long>>"
-
-    def add(done: Column, x: Column) -> Column:
-        end = F.element_at(done, -1)
-        longer = F.struct(end["first"].alias("first"), F.greatest(end["last"], x["last"]).alias("last"))
-        return F.when((F.size(done) == 0) | (x["first"] > F.try_element_at(done, F.lit(-1))["last"] + 1), F.concat(done, F.array(x))).otherwise(
-            F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
-        )
-
-    return F.aggregate(F.array_sort(spans), F.array().cast(kind), add)
+        found = found.mapInArrow(search, HITS_DDL if last else f"{HITS_DDL}, text binary")
+    return found
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:

@@ -102,3 +102,17 @@ def test_shifts_skip_no_occurrence(length):
     patterns = {tuple(text[s : s + length]): {s} for s in range(0, 60, 7)}
     found = [s for s, _ in decontaminate.Searcher(length, patterns).find(text)]
     assert found == [s for s in range(501 - length) if tuple(text[s : s + length]) in patterns]
+
+
+def test_blocks_of_items_give_the_same_rows(spark, monkeypatch):
+    items = spark.createDataFrame([(k, " ".join(f"w{k}x{j}" for j in range(14))) for k in range(9)] + [(9, "short one"), (10, None)], "item_id long, text string")
+    texts = [None, "", "short one here", " ".join(f"w3x{j}" for j in range(12)) + " and w5x0", " ".join(f"w{k}x{j}" for k in (1, 7) for j in range(14)), "word " * 30000 + "short one"]
+    rows = [(k % len(texts), texts[k % len(texts)], "x") for k in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, items string")
+    order = lambda df: sorted(map(tuple, df.collect()))
+    once = order(decontaminate.contamination(docs, items))
+    monkeypatch.setattr(decontaminate, "ITEM_BLOCK_BYTES", 200)
+    assert len(once) == 12 and order(decontaminate.contamination(docs, items)) == once
+    assert [r[2] for r in once[::2]] == [0, 0, 2, 12, 28, 2]
+    assert decontaminate.contamination(docs.limit(0), items).collect() == []
+    assert {r.n_hit for r in decontaminate.contamination(docs, items.limit(0)).collect()} == {0}
