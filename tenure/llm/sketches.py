@@ -30,8 +30,8 @@ from tenure.llm.tokens import mix
 from tenure.operators.skew import hot_key_join, hot_keys
 
 #: Hashes that a sketch retains, by their upper 32 bits.
-RETAINED = 256
-#: The smallest of them, kept in full, under which a document may be listed.
+RETAINED = 1024
+#: The smallest of them, under which a document may be listed.
 LISTED = 64
 #: Accepted chance that the sketches of one similar pair share too few values.
 MISS = 1e-9
@@ -41,6 +41,8 @@ HUBS = 3
 KEY_ROWS = 20_000
 #: Members of a list that are compared with each other at once; longer lists are cut into blocks.
 BLOCK_MEMBERS = 2048
+#: Pairs that are estimated at once.
+BLOCK_PAIRS = 1000
 #: Values whose holders are counted at once.
 BLOCK_VALUES = 4096
 
@@ -57,22 +59,36 @@ def least_shared(percent: int, retained: int) -> int:
     return max(1, shared)
 
 
-def _sketches(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: number of n-grams, a 128-bit signature of the set, and its smallest hashes in order, few in full and more by their upper half."""
+def _listed(docs: DataFrame, width: int) -> DataFrame:
+    """Per document: number of n-grams, a 128-bit signature of the set, and its LISTED smallest hashes."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, signatures, listed, sketches = [], [], [], []
+            sizes, signatures, listed = [], [], []
             for found in sets_of(batch.column(1), width):
                 sizes.append(len(found))
                 signatures.append(mix(found).sum().tobytes() + mix(~found).sum().tobytes())
                 listed.append(found[:LISTED].view(np.int64))
-                sketches.append((found[:RETAINED] >> np.uint64(32)).astype(np.uint32).view(np.int32))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary())]
-            columns += [pa.array(listed, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "signature", "listed", "sketch"])
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()), pa.array(listed, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "signature", "listed"])
 
-    return docs.mapInArrow(read, "doc_id long, n long, signature binary, listed array<long>, sketch array<int>")
+    return docs.mapInArrow(read, "doc_id long, n long, signature binary, listed array<long>")
+
+
+def _sets(docs: DataFrame, lists: DataFrame, width: int) -> DataFrame:
+    """doc_id, n, sketch and grams (the full set) of every document in an inverted list."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(sets_of(batch.column(1), width))
+            sketches = [(found[:RETAINED] >> np.uint64(32)).astype(np.uint32).view(np.int32) for found in sets]
+            columns = [batch.column(0), pa.array([len(found) for found in sets], pa.int64())]
+            columns += [pa.array(sketches, pa.list_(pa.int32())), pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "sketch", "grams"])
+
+    listed = lists.select("doc_id").distinct()
+    texts = docs.join(listed.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return written(texts.mapInArrow(read, "doc_id long, n long, sketch array<int>, grams array<long>"), "sets")
 
 
 def _with(rows: DataFrame, values: DataFrame, key: str, spread: str) -> DataFrame:
@@ -81,9 +97,9 @@ def _with(rows: DataFrame, values: DataFrame, key: str, spread: str) -> DataFram
     return hot_key_join(rows, values, key, hot_keys(counts, key, "_rows", KEY_ROWS), salt_source=spread)
 
 
-def _inverted_lists(sketches: DataFrame, percent: int) -> DataFrame:
+def _inverted_lists(listed: DataFrame, percent: int) -> DataFrame:
     """value, doc_id, n and own (retained values that no other document has), for each document's rarest shared values."""
-    held = sketches.select("doc_id", "n", F.explode("listed").alias("value"))
+    held = listed.select("doc_id", "n", F.explode("listed").alias("value"))
     shared = written(held.groupBy("value").agg(F.count("*").alias("df")).where("df > 1"), "shared-values")
     common = hot_key_join(held, shared, "value", hot_keys(shared, "value", "df", KEY_ROWS), salt_source="doc_id")
     size = F.least("n", F.lit(LISTED))
@@ -94,7 +110,7 @@ def _inverted_lists(sketches: DataFrame, percent: int) -> DataFrame:
     return lists.where(keep > 0).select("doc_id", "n", "own", F.explode(F.slice("found", 1, keep.cast("int"))["value"]).alias("value"))
 
 
-def _estimated(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def _estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that the sketch of their union allows: of its values, enough are held by both.
 
     The sketches of two small sets are complete, and so is that of their union.
@@ -103,7 +119,7 @@ def _estimated(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = np.int64(1 << 32)
-        for batch in batches:
+        for batch in (b.slice(k, BLOCK_PAIRS) for b in batches for k in range(0, len(b), BLOCK_PAIRS)):
             both = np.full((len(batch), 2 * RETAINED), top)
             for k in (0, 1):
                 column = batch.column(4 + k)
@@ -121,19 +137,14 @@ def _estimated(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
             union = np.minimum(rank[:, -1], limit)
             yield batch.select([0, 1]).filter(pa.array(np.where(whole, 100 * matched >= percent * union, matched >= least)))
 
-    side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     joined = _with(_with(pairs, side("a"), "a", "b"), side("b"), "b", "a")
     return joined.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(read, "a long, b long")
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets are similar enough."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = [found.view(np.int64) for found in sets_of(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.list_(pa.int64()))], ["doc_id", "grams"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -144,9 +155,6 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> D
                 keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = written(texts.mapInArrow(read, "doc_id long, grams array<long>"), "full-sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("grams").alias(f"grams_{name}"))
     joined = _with(_with(pairs, side("a"), "a", "b"), side("b"), "b", "a")
     return joined.select("a", "b", "grams_a", "grams_b").mapInArrow(compare, "a long, b long")
@@ -189,7 +197,7 @@ def shared_values(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return total
 
 
-def _apart(placed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def _apart(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of one open list that are in different groups and share enough retained values.
 
     Lists that have the same member with the smallest hash are mostly alike, and are joined to
@@ -202,7 +210,7 @@ def _apart(placed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     sizes = units.groupBy("unit").agg(F.count("*").alias("size"))
     buckets = units.count() // BLOCK_MEMBERS + 1
     members = hot_key_join(units, sizes, "unit", hot_keys(sizes, "unit", "size", KEY_ROWS), salt_source="doc_id")
-    members = _with(members, sketches.select("doc_id", "sketch"), "doc_id", "unit")
+    members = _with(members, sets.select("doc_id", "sketch"), "doc_id", "unit")
     parts = F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.struct(F.least(own, k).alias("x"), F.greatest(own, k).alias("y"), (k < own).alias("second")))
@@ -244,11 +252,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    every = written(_sketches(docs, width), "sketches")
+    every = written(_listed(docs, width), "listed")
     classes = written(every.where("n > 0").groupBy("signature").agg(F.min("doc_id").alias("node"), F.count("*").alias("size")), "classes")
     nodes = classes.select(F.col("node").alias("doc_id"))
-    sketches = written(every.join(nodes.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).drop("signature"), "class-sketches")
-    lists = written(_inverted_lists(sketches, percent), "inverted-lists")
+    listed = every.select("doc_id", "n", "listed").join(nodes.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    lists = written(_inverted_lists(written(listed, "class-listed"), percent), "inverted-lists")
+    sets = _sets(docs, lists, width)
 
     links = None
     placed = lists.withColumn("group", F.col("doc_id"))
@@ -260,9 +269,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             near = _similar_size(F.col("n"), F.col("hub.n"), percent) & (F.col("group") != F.col("hub.group"))
             pairs = _members(placed, _open_lists(placed, order)).where(near).select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
         else:
-            pairs = _apart(placed, sketches, percent)
-        near = written(_estimated(written(pairs, "pairs"), sketches, percent), "estimated")
-        found = None if near.isEmpty() else written(_confirmed(docs, near, width, percent), "links")
+            pairs = _apart(placed, sets, percent)
+        near = written(_estimated(written(pairs, "pairs"), sets, percent), "estimated")
+        found = None if near.isEmpty() else written(_confirmed(near, sets, percent), "links")
         some = found is not None and not found.isEmpty()
         if some:
             links = found if links is None else links.union(found)
@@ -277,5 +286,5 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     if links is not None:
         named = classes.join(groups, classes.node == groups.id, "left").select("signature", "size", F.coalesce("component", "node").alias("component_id"))
     named = written(named, "named")
-    found = hot_key_join(every.drop("sketch", "listed"), named.drop("size"), "signature", hot_keys(named, "signature", "size", KEY_ROWS), how="left", salt_source="doc_id")
+    found = hot_key_join(every.drop("listed"), named.drop("size"), "signature", hot_keys(named, "signature", "size", KEY_ROWS), how="left", salt_source="doc_id")
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
