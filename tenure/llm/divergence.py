@@ -159,8 +159,9 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     partial = docs.mapInArrow(_partial_counts, "lang string, source string, term string, n long, docs long")
-    merged = partial.groupBy(*COUNTS).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    # A term has one row per source of its language.
+    # Counts are summed within tasks already, so one exchange by term serves the sums and the window.
+    # There, a term has one row per source of its language.
+    merged = partial.repartition("lang", "term").groupBy(*COUNTS).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     by_term = Window.partitionBy("lang", "term")
     counted = merged.select(
         *COUNTS, "n", F.sum("n").over(by_term).alias("lang_n"), F.sum("docs").over(by_term).alias("_docs"),
