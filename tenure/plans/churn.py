@@ -1,4 +1,4 @@
-"""Churn over the calendar: how many customers came, left and stayed in every month."""
+"""Churn over time: who came, left and stayed in every month, and how sales fell before customers left."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenure.operators.decline import weeks_before
 from tenure.operators.features import DEFAULT_AS_OF, as_of_literal, exclude_ids
 from tenure.plans import inputs
 
@@ -56,3 +57,28 @@ def monthly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, sign-ups, cancellations, churn rate and lost subscription revenue per month."""
     src = inputs.load(spark, data_dir)
     return churn_by_month(src.restaurants, src.excluded)
+
+
+#: Weeks before a cancellation that are looked at: 210 days.
+WEEKS_BEFORE = 30
+
+
+def activity_before_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sales in the last 30 weeks before restaurants cancelled, beside present customers' last 30 weeks.
+
+    One row per outcome and week, also where no restaurant counts.
+    """
+    src = inputs.load(spark, data_dir)
+    kept = exclude_ids(src.restaurants.withColumnRenamed("id", "restaurant_id"), src.excluded)
+    anchored = kept.where("created_at IS NOT NULL AND (deleted_at IS NULL OR deleted_at >= created_at)").select(
+        "restaurant_id",
+        "created_at",
+        F.when(F.col("deleted_at").isNull(), "customer").otherwise("cancelled").alias("outcome"),
+        F.coalesce("deleted_at", as_of_literal(DEFAULT_AS_OF)).alias("anchor"),
+    )
+    outcomes = F.explode(F.array(F.lit("cancelled"), F.lit("customer"))).alias("outcome")
+    grid = spark.range(1, WEEKS_BEFORE + 1).select(outcomes, F.col("id").cast("int").alias("week"))
+    found = grid.join(weeks_before(anchored, src.sessions, WEEKS_BEFORE), ["outcome", "week"], "left")
+    zero = F.lit(0).cast("decimal(28,2)")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["restaurants", "trading", "sessions"]]
+    return found.select("outcome", "week", *counts, F.coalesce("revenue", zero).alias("revenue"))

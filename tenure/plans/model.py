@@ -82,19 +82,21 @@ def prepared(df: DataFrame, scales: DataFrame, features: list[str] = MODEL_FEATU
     return df.join(F.broadcast(scales), "model").select("model", "restaurant_id", x.alias("x"), "time", "event", *carry)
 
 
-def fold_frames(rows: DataFrame, k: int = FOLDS, seed: int = FOLD_SEED, global_scales: bool = False):
-    """Training and test frames of every fold.
+def fold_frames(rows: DataFrame, k: int = FOLDS, seed: int = FOLD_SEED, global_scales: bool = False,
+                features: list[str] = MODEL_FEATURES):
+    """Training and test frames of every fold; all rows of a restaurant are in the same one.
 
     Each row is training data for the k-1 folds it is not in. Every fold is prepared with the
     statistics of its own training rows, or with ``global_scales`` with those of all rows.
     Returns (train, test) with model, restaurant_id, x, time, event, fold.
     """
-    folds = kfold_assign(rows, "restaurant_id", k, seed)
+    folds = kfold_assign(rows.select("restaurant_id").distinct(), "restaurant_id", k, seed)
     tagged = rows.join(folds, "restaurant_id").checkpoint(eager=True)
     every = tagged.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
     train = every.where("model != fold")
-    scales = learned_scales(every if global_scales else train)
-    return prepared(train, scales, carry=("fold",)), prepared(tagged.withColumn("model", F.col("fold")), scales, carry=("fold",))
+    scales = learned_scales(every if global_scales else train, features)
+    test = tagged.withColumn("model", F.col("fold"))
+    return prepared(train, scales, features, ("fold",)), prepared(test, scales, features, ("fold",))
 
 
 def fit_rows(spark, train: DataFrame, params: ForestParams = FOREST, features: list[str] = MODEL_FEATURES):
@@ -306,9 +308,9 @@ def load_model(spark, folder: str):
     return PipelineModel.load(f"{folder}/preparation"), load_forest(spark, f"{folder}/forest")
 
 
-def with_model_inputs(prepared: DataFrame, model_id: int) -> DataFrame:
+def with_model_inputs(prepared: DataFrame, model_id: int, features: list[str] = MODEL_FEATURES) -> DataFrame:
     """Prepared rows with the model id and the feature array that forests read."""
-    return prepared.withColumn("model", F.lit(model_id)).withColumn("x", F.array(*MODEL_FEATURES))
+    return prepared.withColumn("model", F.lit(model_id)).withColumn("x", F.array(*features))
 
 
 def train_final_model(spark: SparkSession, data_dir: str, folder: str, params: ForestParams = FOREST, validate: bool = False):
@@ -433,29 +435,36 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "key").select(F.col("key").alias("restaurant_id"), "risk_fitted", "risk_loaded")
 
 
-def risk_within(spark: SparkSession, forest, rows: DataFrame, age: str, days: float = 210.0) -> DataFrame:
+def risk_within(spark: SparkSession, forest, rows: DataFrame, age: str, days: float = 210.0, carry: tuple[str, ...] = ()) -> DataFrame:
     """model, restaurant_id, survival_now and cancel_risk of rows with model, restaurant_id, x and an age in days.
 
+    Columns in ``carry`` tell several rows of a restaurant apart and are returned, too.
+
     ``survival_now`` is the predicted curve at the row's age; ``cancel_risk`` is the share of it
     that is lost ``days`` later, NULL where the curve has already reached 0.
     """
     # Two points on each curve: today and the horizon.
-    points = rows.select("model", "restaurant_id", "x", F.col(age).alias("_age"), F.explode(F.array(F.lit(0.0), F.lit(float(days)))).alias("ahead"))
+    points = rows.select("model", "restaurant_id", *carry, "x", F.col(age).alias("_age"), F.explode(F.array(F.lit(0.0), F.lit(float(days)))).alias("ahead"))
     points = points.withColumn("age", F.col("_age") + F.col("ahead")).checkpoint(eager=True)
-    pairs = survival_at(spark, forest, points, "age", carry=["ahead"]).groupBy("model", F.col("key").alias("restaurant_id")).agg(
+    pairs = survival_at(spark, forest, points, "age", carry=["ahead", *carry]).groupBy("model", F.col("key").alias("restaurant_id"), *carry).agg(
         F.max(F.when(F.col("ahead") == 0, F.col("survival"))).alias("survival_now"),
         F.max(F.when(F.col("ahead") > 0, F.col("survival"))).alias("_later"),
     )
     # Rounded, so that a curve that does not fall gives exactly 0.
     risk = F.when(F.col("survival_now") > 0, F.greatest(F.lit(0.0), F.round(F.lit(1.0) - F.col("_later") / F.col("survival_now"), 12)))
-    return pairs.select("model", "restaurant_id", "survival_now", risk.alias("cancel_risk"))
+    return pairs.select("model", "restaurant_id", *carry, "survival_now", risk.alias("cancel_risk"))
+
+
+def present_rows(features: DataFrame) -> DataFrame:
+    """Feature rows of present customers with a usable lifetime."""
+    valid, _ = survival_target(features.where("is_deleted = 0"))
+    return features.join(valid.select("restaurant_id"), "restaurant_id", "left_semi")
 
 
 def customers_at_risk(spark: SparkSession, features: DataFrame, folder: str, days: float = 210.0) -> DataFrame:
     """Chance that each present customer cancels within ``days``, by the model saved under ``folder``."""
     preparation, forest = load_model(spark, f"{folder}/model")
-    valid, _ = survival_target(features.where("is_deleted = 0"))
-    rows = features.join(valid.select("restaurant_id"), "restaurant_id", "left_semi")
+    rows = present_rows(features)
     inputs_ = preparation.transform(rows.select("restaurant_id", "survival_days", *MODEL_FEATURES))
     scored = risk_within(spark, forest, with_model_inputs(inputs_, int(forest.extra["scoring_model"])), "survival_days", days)
     return rows.join(scored, "restaurant_id").select("restaurant_id", "fantasy_name", "mrr", "survival_days", "survival_now", "cancel_risk")

@@ -24,6 +24,7 @@ CASES = [
     (tables.null_profile, "null_profile"),
     (tables.survival_target, "survival_target"),
     (churn.monthly_churn, "monthly_churn"),
+    (churn.activity_before_cancellation, "activity_before_cancellation"),
     (cohorts.cohort_size, "cohort_size"),
     (cohorts.risk_table, "risk_table"),
     (cohorts.kaplan_meier, "kaplan_meier"),
