@@ -24,6 +24,18 @@ from tenure.llm.tokens import Chunk, chunks, mix, prefix_hash, span_hash
 #: Anchors that one range of suffixes holds on average.
 RANGE_ANCHORS = 25_000
 
+#: Anchors with one hash from which on they are not gathered to be counted.
+HOT_ANCHORS = 50_000
+
+#: Every how many-th anchor is looked at to find such hashes.
+HOT_STEP = 64
+
+#: Tell rows apart, also those that repeat an id with another text. Equal rows lose the same bytes.
+ROW = ["row_id", "text_hash"]
+
+#: Bits for each of the distances from an anchor back to its first and last window.
+REACH_BITS = 16
+
 
 def anchors(chunk: Chunk, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash and place of each anchor, and the first and last window start that it stands for."""
@@ -54,22 +66,41 @@ def anchors(chunk: Chunk, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _anchor_table(docs: DataFrame, window: int) -> DataFrame:
-    """hash, doc_id, place in the document, windows before and after it, and the first bytes from it on."""
+    """hash, row, place in the text with its distances to the first and last window, and the first bytes from it on.
+
+    Place and distances share one number, as this table is the largest that is exchanged.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for chunk in chunks(batch.column(1)):
+            ids, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for chunk in chunks(batch.column(2)):
                 hashes, at, first, last = anchors(chunk, window)
                 doc = np.searchsorted(chunk.bounds, first, side="right") - 1
                 base = chunk.bounds[doc]
                 head = np.zeros(len(at), dtype=np.int64)
                 for k in range(7):
                     head = head << 8 | chunk.data[at + k]
-                columns = [hashes, ids[chunk.first + doc], at - base, first - base, last - base, head]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["hash", "doc_id", "at", "first", "last", "head"])
+                place = ((at - base) << REACH_BITS | (at - first)) << REACH_BITS | (at - last)
+                columns = [hashes, ids[chunk.first + doc], texts[chunk.first + doc], place, head]
+                names = ["hash", *ROW, "place", "head"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+    return docs.select(*ROW, "text").mapInArrow(read, "hash long, row_id long, text_hash long, place long, head long")
+
 
-    return docs.mapInArrow(read, "hash long, doc_id long, at long, first long, last long, head long")
+def occurring_again(anchors: DataFrame, hot_anchors: int = HOT_ANCHORS, step: int = HOT_STEP) -> DataFrame:
+    """Anchors whose hash another anchor has, too.
+
+    Anchors are brought together by hash to be counted, but for very frequent hashes. Those
+    show in every ``step``-th anchor: more than one there already proves that they repeat, so
+    the result is exact whichever are found. At most one in ``hot_anchors`` / 2 anchors can
+    add a hash to the list that is broadcast.
+    """
+    seen = anchors.where(F.pmod(F.xxhash64(*ROW, "place"), F.lit(step)) == 0).groupBy("hash").count()
+    hot = F.broadcast(seen.where(F.col("count") > max(1, hot_anchors // step)).select("hash"))
+    counted = anchors.join(hot, "hash", "left_anti").withColumn("times", F.count("*").over(Window.partitionBy("hash")))
+    return counted.where("times > 1").drop("times").unionByName(anchors.join(hot, "hash", "left_semi"))
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -174,42 +205,44 @@ def repeated_windows(shared: np.ndarray, lefts: list[bytes], lengths: np.ndarray
 
 RUN_DDL = (
     "part int, shared array<int>, rests array<binary>, lefts array<binary>, closest array<int>, "
-    "docs array<array<long>>, places array<array<long>>"
+    "rows array<array<long>>, hashes array<array<long>>, places array<array<long>>"
 )
 
 
 def _runs(docs: DataFrame, window: int, splits: list[int]) -> DataFrame:
     """Front-coded sorted runs of the suffixes at each document's anchors, one row per run and range."""
+    far = (1 << REACH_BITS) - 1
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ranges: dict[int, dict[tuple[bytes, bytes], tuple[int, list, list]]] = {}
-            for doc_id, text, found in zip(*(batch.column(k) for k in range(3)), strict=True):
-                doc_id, text, found = doc_id.as_py(), text.as_py(), found.as_py()
+            ranges: dict[int, dict[tuple[bytes, bytes], tuple[int, list, list, list]]] = {}
+            for row_id, text_hash, text, found in zip(*batch.columns, strict=True):
+                row_id, text_hash, text, found = row_id.as_py(), text_hash.as_py(), text.as_py(), found.as_py()
                 parts = np.searchsorted(splits, [a["head"] for a in found], side="right").tolist()
                 for part, a in zip(parts, found, strict=True):
-                    at, last = a["at"], a["last"]
-                    key = (text[at : last + window], text[a["first"] : at])
-                    _, holders, places = ranges.setdefault(part, {}).setdefault(key, (max(0, at - last), [], []))
-                    holders.append(doc_id)
-                    places.append(at)
+                    at = a["place"] >> 2 * REACH_BITS
+                    first, last = at - (a["place"] >> REACH_BITS & far), at - (a["place"] & far)
+                    key = (text[at : last + window], text[first:at])
+                    _, *holders = ranges.setdefault(part, {}).setdefault(key, (at - last, [], [], []))
+                    for held, value in zip(holders, (row_id, text_hash, at), strict=True):
+                        held.append(value)
             rows = []
             for part, held in ranges.items():
                 keys = sorted(held)
                 shared, rests = front_code([suffix for suffix, _ in keys])
-                closest, holders, places = zip(*(held[k] for k in keys), strict=True)
-                rows.append((part, shared, rests, [left for _, left in keys], closest, holders, places))
+                closest, *holders = zip(*(held[k] for k in keys), strict=True)
+                rows.append((part, shared, rests, [left for _, left in keys], closest, *holders))
             if rows:
                 kinds = [pa.int32(), pa.list_(pa.int32()), pa.list_(pa.binary()), pa.list_(pa.binary()), pa.list_(pa.int32())]
-                kinds += [pa.list_(pa.list_(pa.int64()))] * 2
+                kinds += [pa.list_(pa.list_(pa.int64()))] * 3
                 columns = [pa.array(list(c), kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "shared", "rests", "lefts", "closest", "docs", "places"])
+                yield pa.RecordBatch.from_arrays(columns, ["part", "shared", "rests", "lefts", "closest", "rows", "hashes", "places"])
 
     return docs.mapInArrow(read, RUN_DDL)
 
 
 def _merge_range(table: pa.Table, window: int) -> pa.Table:
-    """doc_id, start and end of the repeated bytes around each anchor of one range."""
+    """Row, start and end of the repeated bytes around each anchor of one range."""
     runs = table.to_pylist()
     shared, lefts, closest, holders, known = [], [], [], [], {}
     for common, suffix, run, place in merge_runs([(r["shared"], r["rests"]) for r in runs]):
@@ -217,7 +250,7 @@ def _merge_range(table: pa.Table, window: int) -> pa.Table:
         if not shared or common < len(suffix) or common < previous:
             known = {}
         previous, left = len(suffix), row["lefts"][place]
-        refs = list(zip(row["docs"][place], row["places"][place], strict=True))
+        refs = list(zip(row["rows"][place], row["hashes"][place], row["places"][place], strict=True))
         if left in known:
             holders[known[left]] += refs
             continue
@@ -232,38 +265,41 @@ def _merge_range(table: pa.Table, window: int) -> pa.Table:
     edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     rows, first = np.nonzero(edges == 1)
     _, end = np.nonzero(edges == -1)
-    out = [(doc, at - (e - 1), at - s + window) for k, s, e in zip(rows.tolist(), first.tolist(), end.tolist(), strict=True) for doc, at in holders[k]]
-    columns = list(zip(*out, strict=True)) or [(), (), ()]
-    return pa.table([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "end"])
+    repeated = zip(rows.tolist(), first.tolist(), end.tolist(), strict=True)
+    out = [(*row, at - (e - 1), at - s + window) for k, s, e in repeated for *row, at in holders[k]]
+    columns = list(zip(*out, strict=True)) or [()] * 4
+    return pa.table([pa.array(c, pa.int64()) for c in columns], names=[*ROW, "start", "end"])
 
 
 def repeated_bytes(docs: DataFrame, window: int) -> DataFrame:
-    """doc_id and spans (start, end; overlapping) that cover every repeated string of `window` bytes.
+    """Row and spans (start, end; overlapping) that cover every repeated string of `window` bytes.
 
-    `docs` has a unique doc_id and the text as binary.
+    `docs` has the columns that tell rows apart and the text as binary.
     """
-    table = written(_anchor_table(docs, window), "anchors")
-    again = table.withColumn("times", F.count("*").over(Window.partitionBy("hash"))).where("times > 1").drop("times", "hash")
-    again = written(again, "repeated-anchors")
+    if window >> REACH_BITS:
+        raise ValueError(f"strings must be shorter than {1 << REACH_BITS} bytes")
+    again = written(occurring_again(written(_anchor_table(docs, window), "anchors")).drop("hash"), "repeated-anchors")
     n = again.count()
     steps = max(1, -(-n // RANGE_ANCHORS))
     shares = [k / steps for k in range(1, steps)]
     splits = again.agg(F.percentile_approx("head", shares, 10 * steps)).first()[0] if shares else []
-    per_doc = again.groupBy("doc_id").agg(F.collect_list(F.struct("at", "first", "last", "head")).alias("anchors"))
-    runs = _runs(docs.join(per_doc, "doc_id").select("doc_id", "text", "anchors"), window, splits)
-    spans = runs.groupBy("part").applyInArrow(lambda t: _merge_range(t, window), "doc_id long, start long, end long")
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # A set, as equal rows bring the same anchors and each row is joined to them.
+    per_row = again.groupBy(*ROW).agg(F.collect_set(F.struct("place", "head")).alias("anchors"))
+    runs = _runs(docs.join(per_row, ROW).select(*ROW, "text", "anchors"), window, splits)
+    spans = runs.groupBy("part").applyInArrow(lambda t: _merge_range(t, window), "row_id long, text_hash long, start long, end long")
+    return spans.groupBy(*ROW).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def without_repeated_bytes(docs: DataFrame, window: int = 400) -> DataFrame:
     """Each document's bytes without those covered by a string of `window` bytes that also starts elsewhere.
 
     Returns doc_id, kept (binary), n_bytes, n_removed and n_spans (runs of removed bytes).
-    Texts are UTF-8, null is empty, and strings do not cross documents. doc_id must be
-    unique. Strings are judged on the input, so all copies of a passage go. Other columns
-    are ignored.
+    Texts are UTF-8, null is empty, and strings do not cross documents. Strings are judged
+    on the input, so all copies of a passage go. Rows with the same or no doc_id are
+    documents of their own; a repeated row is a copy. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).alias("row_id"), F.xxhash64("text").alias("text_hash"), "text")
     spans = written(repeated_bytes(docs, window), "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,5 +320,5 @@ def without_repeated_bytes(docs: DataFrame, window: int = 400) -> DataFrame:
             columns = [batch.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    joined = docs.join(spans, ROW, "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

@@ -65,6 +65,23 @@ def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
     assert len(found) == len(set(found)) and within <= set(found) <= expected
 
 
+def test_repeated_ids_are_documents_of_their_own(spark):
+    rng = random.Random(4)
+    one, two, three = ("".join(rng.choices("abcdefgh ", k=73)) for _ in range(3))
+    rows = [(1, one), (1, two), (2, two[:50]), (None, three), (0, three), (3, one[::-1]), (3, one[::-1])]
+    found = substrings.without_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), window=40).collect()
+    kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in found)
+    assert kept == sorted([(1, one), (1, two[50:]), (2, ""), (0, ""), (0, ""), (3, ""), (3, "")])
+
+
+def test_frequent_hashes_are_kept_like_others(spark):
+    # Hash 1 occurs 300 times, hash 2 twice, and the others once.
+    rows = [(1, k, 0, k) for k in range(300)] + [(2, 1, 0, 5), (2, 2, 0, 5)] + [(k, k, 0, 9) for k in range(3, 90)]
+    table = spark.createDataFrame(rows, "hash long, row_id long, text_hash long, place long")
+    for hot, step in ((4, 2), (2, 1), (10**6, 64)):
+        assert sorted(tuple(r) for r in substrings.occurring_again(table, hot, step).collect()) == rows[:302]
+
+
 def test_repeated_bytes_equal_brute_force(spark):
     rng = random.Random(2)
     passage = "".join(rng.choices("abcdé ", k=90))
