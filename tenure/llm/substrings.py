@@ -193,7 +193,8 @@ def repeated_windows(shared: np.ndarray, lefts: list[bytes], lengths: np.ndarray
         held = np.flatnonzero((closest <= d) & (lengths >= d))
         if not len(held):
             continue
-        group = np.cumsum(shared < window - d).astype(np.uint64)[held]
+        # Numbered from beyond all bytes, so that no group and byte hash alike and cancel out.
+        group = np.cumsum(shared < window - d).astype(np.uint64)[held] + np.uint64(1 << 40)
         key = mix(group) ^ hashed[held]
         order = np.argsort(key)
         key = key[order]

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from tenure.llm import lines, similar, substrings
 from tenure.llm.graph import components
 
@@ -65,6 +67,13 @@ def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
     assert len(found) == len(set(found)) and within <= set(found) <= expected
 
 
+def test_no_group_is_taken_for_a_byte():
+    # 200 suffixes without a common prefix, each after another byte: nothing repeats.
+    n, lefts = 200, [bytes([k]) for k in range(200)]
+    found = substrings.repeated_windows(np.zeros(n, int), lefts, np.ones(n, int), np.zeros(n, int), np.ones(n, int), 40)
+    assert not found.any()
+
+
 def test_repeated_ids_are_documents_of_their_own(spark):
     rng = random.Random(4)
     one, two, three = ("".join(rng.choices("abcdefgh ", k=73)) for _ in range(3))
