@@ -4,8 +4,10 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from tenure.llm import lines, similar, substrings
 from tenure.llm.graph import components
+from tenure.llm.store import marked
 
 DOCS = "doc_id long, text string, n long, removed string"
 
@@ -164,3 +166,14 @@ def test_documents_lose_swapped_and_doubled_passages(spark):
     texts = [f"{a}\nx\n{b}", f"{b}\ny\n{a}", f"own\n{a}\nz\n{a}"]
     found = {r.doc_id: r.text for r in lines.without_repeated_lines(frame(spark, texts)).collect()}
     assert found == {0: texts[0], 1: "y", 2: "own\nz"}
+
+
+def test_only_documents_that_may_go_are_brought_together(spark):
+    """Of linked and repeated rows one stays; texts that no step compares are not marked for a shuffle."""
+    texts = [" ".join(f"w{k}x{i}" for i in range(40)) for k in range(90)]
+    rows = [(k, texts[k % 90]) for k in range(100)] + [(50, texts[50])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == sorted(rows[:90])
+    found, doubtful = marked(docs, docs.where("doc_id IN (3, 50)").select("doc_id"))
+    assert sorted(r["doc_id"] for r in found.where(doubtful).collect()) == [3, 50, 50]
