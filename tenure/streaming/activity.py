@@ -30,6 +30,11 @@ from tenure.sources.store import BLOCK_KEYS, read_blocks, touched_blocks, write_
 from tenure.sources.tables import read_source, table_path
 
 
+#: Delivery files that one micro-batch takes, in bytes. Each batch reads the current sessions again for the
+#: restaurants it touched, so batches of single files would make the work grow with the square of their number.
+BATCH_BYTES = 1 << 30
+
+
 def upsert_by_key(
     spark: SparkSession, table: str, fresh: DataFrame, touched: DataFrame, key: str, block_keys: int = BLOCK_KEYS
 ) -> None:
@@ -45,7 +50,7 @@ def maintain(
     source_path: str,
     compute: Callable[[DataFrame], DataFrame],
     work_dir: str,
-    max_files_per_trigger: int = 1,
+    batch_bytes: int = BATCH_BYTES,
     block_keys: int = BLOCK_KEYS,
 ) -> DataFrame:
     """Run the delivery stream to the end of the available input and return the result table.
@@ -70,7 +75,7 @@ def maintain(
     )
     stream = (
         spark.readStream.schema(TABLE_SESSIONS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(pattern)
     )
     query = (

@@ -52,3 +52,16 @@ def test_block_that_loses_its_last_row_is_empty(spark, tmp_path):
     gone = result.where("restaurant_id = 1").select("restaurant_id")
     upsert_by_key(spark, table, result.limit(0), gone, "restaurant_id", block_keys=10)
     assert rows(read_blocks(spark, table, "restaurant_id")) == [(11, 3.0)]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    source, work = str(tmp_path / "in"), tmp_path / "work"
+    rows_of = """
+        SELECT id, id % 3 AS restaurant_id, TIMESTAMP_NTZ '2024-01-01 10:00:00' AS created_at,
+               CAST(5 AS DECIMAL(18,2)) AS total_service_price, TIMESTAMP_NTZ '2024-01-01 11:00:00' AS synced_at
+        FROM range({0}, {0} + 10)"""
+    for k in range(3):
+        spark.sql(rows_of.format(10 * k)).coalesce(1).write.mode("append").parquet(source)
+    result = maintain(spark, source, feat.last_activity, str(work))
+    assert sorted(r["session_rows"] for r in result.collect()) == [10, 10, 10]
+    assert len(list((work / "current_sessions").glob("version=*"))) == 1
