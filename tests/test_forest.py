@@ -198,8 +198,13 @@ def test_wide_scores_equal_long_curves(spark, tmp_path, monkeypatch):
     assert wide.columns == ["restaurant_id", "fantasy_name", "Day_3.5000000", "Day_12.0000000"]
     assert sorted(map(tuple, wide.collect())) == [(k, f"name {k}", 1 / (k + 1), 0.6 / (k + 1)) for k in range(3)]
     monkeypatch.setattr(model, "MAX_TIME_COLUMNS", 1)
-    with pytest.raises(ValueError, match="long form"):
-        model.write_scores(curves, scored, str(tmp_path / "too_wide"))
+    named = curves.withColumn("fantasy_name", F.expr("""if(restaurant_id = 1, 'a "b", c', fantasy_name)"""))
+    model.write_scores(named, scored, str(tmp_path / "wider"))
+    names = ["name 0", 'a "b", c', "name 2"]
+    for block, (label, survival) in enumerate([("Day_3.5000000", 1.0), ("Day_12.0000000", 0.6)]):
+        table = spark.read.csv(str(tmp_path / "wider" / "predictions_wide" / f"block={block}"), header=True, escape='"', inferSchema=True)
+        assert table.columns == ["restaurant_id", "fantasy_name", label]
+        assert sorted(map(tuple, table.collect())) == [(k, names[k], survival / (k + 1)) for k in range(3)]
 
 
 def test_saved_holdout_is_scored_from_its_folder(spark, small_dir, tmp_path):
