@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from tenure.operators.scan import grouped_scan
+from tenure.operators.scan import _key_changes, grouped_scan
 
 
 def test_scan_matches_pandas(spark):
@@ -27,3 +27,11 @@ def test_scan_descending_without_groups(spark):
     pdf = pd.DataFrame({"t": np.arange(100.0), "v": np.ones(100, dtype=np.int64)})
     out = grouped_scan(spark.createDataFrame(pdf), [], ["t"], sums={"c": "v"}, descending=True, partitions=4).toPandas()
     assert dict(zip(out.t, out.c)) == {float(t): 100 - int(t) for t in range(100)}
+
+
+def test_numeric_keys_with_nulls_change_where_values_do():
+    null = float("nan")
+    rows = pd.DataFrame({"g": [1.0, 1.0, null, null, 2.0]})
+    assert _key_changes(rows, ["g"], None).tolist() == [True, False, True, False, True]
+    firsts = [(1.0, (1,)), (1.0, (None,)), (null, (None,)), (null, (1.0,)), (2.0, (1.0,))]
+    assert [bool(_key_changes(pd.DataFrame({"g": [v]}), ["g"], before)[0]) for v, before in firsts] == [False, True, False, True, True]
