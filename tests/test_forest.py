@@ -20,6 +20,7 @@ from tenure.operators.forest import (
     survival_at,
     survival_curves,
 )
+from tenure.operators import forest as growth
 from tenure.plans import inputs, model
 from tenure.operators.split import best_splits
 
@@ -164,6 +165,21 @@ def test_curves_are_means_of_leaf_curves(spark):
         assert r.survival == pytest.approx(by_hand(pdf.loc[r.key, FEATURES].to_numpy(float), r.time), abs=1e-12)
 
 
+def test_trees_are_the_same_however_rows_are_spread(spark, monkeypatch):
+    rows = spark.createDataFrame(planted(600, 9)).withColumn("model", F.explode(F.array(F.lit(2), F.lit(5)))).where("model = 5 or restaurant_id > 100")
+    params = ForestParams(n_trees=4, max_depth=4)
+    whole = fit_forest(spark, rows, FEATURES, params)
+    # Splits from histograms of several tasks, and leaf curves from a distributed scan.
+    for name, value in [("TASK_ROWS", 150), ("NODE_ROWS", 100), ("LEAF_ROWS", 20)]:
+        monkeypatch.setattr(growth, name, value)
+    spread = fit_forest(spark, rows, FEATURES, params)
+    assert (whole.split_feature == spread.split_feature).all() and (whole.split_value == spread.split_value).all()
+    assert (whole.split_feature >= 0).sum() > 40
+    for table, key in [("leaf_risk", ["model", "tree", "leaf"]), ("leaves", ["model", "tree", "leaf", "time"])]:
+        a, b = (getattr(f, table).toPandas().sort_values(key).reset_index(drop=True) for f in (whole, spread))
+        pd.testing.assert_frame_equal(a, b, check_dtype=False, rtol=1e-9)
+
+
 def test_saved_model_scores_like_the_trained_one(spark, small_dir, tmp_path):
     params = ForestParams(n_trees=5, max_depth=4)
     forest, train, test, rows = model.train_final_model(spark, small_dir, str(tmp_path), params, validate=True)
