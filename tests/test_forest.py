@@ -129,7 +129,7 @@ def test_a_rare_flag_that_decides_survival_is_split_first(spark, rare):
     assert (forest.split_value[0, :, 0] == 0.5).all()
 
 
-def test_curves_are_means_of_leaf_curves(spark):
+def test_curves_are_means_of_leaf_curves(spark, monkeypatch):
     """Against leaf curves read by hand, with times before the first step, on steps and after the last."""
     pdf = planted(300, 5).assign(model=0)
     pdf["time"] = pdf["time"].round(2)
@@ -163,6 +163,13 @@ def test_curves_are_means_of_leaf_curves(spark):
     assert len(own) == 20
     for r in own.itertuples():
         assert r.survival == pytest.approx(by_hand(pdf.loc[r.key, FEATURES].to_numpy(float), r.time), abs=1e-12)
+    # Many slices of time, and one time that so many rows have that they are spread.
+    monkeypatch.setattr(growth, "SLICE_ROWS", 7)
+    asked = rows.withColumn("time", F.when(F.col("restaurant_id") < 30, steps[5]).otherwise(F.col("time"))).where("restaurant_id < 90")
+    own = survival_at(spark, forest, asked, "time").toPandas()
+    assert sorted(own.key) == list(range(90))
+    for r in own.itertuples():
+        assert r.survival == pytest.approx(by_hand(pdf.loc[r.key, FEATURES].to_numpy(float), r.time), abs=1e-12)
 
 
 def test_trees_are_the_same_however_rows_are_spread(spark, monkeypatch):
