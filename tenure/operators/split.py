@@ -11,11 +11,14 @@ For the rows L on the low side of a threshold, the log-rank numbers are sums ove
 The pair sum needs no pairs. Two different time ranks share their leading bits up to one
 bit, where the earlier rank has 0 and the later has 1, so each pair meets in exactly one
 node (bit, shared prefix), and there the sum is a product of two running sums in value
-order. Rows grow by the number of bits of a rank, about the logarithm of the event times.
+order. Ranks that share their high bits make up a block of bounded size, whose pairs one
+task sums up; rows are copied only for the bits above.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ from tenure.operators.survival import risk_table
 
 #: A variance below this share of its first term is rounding left over from an exact 0.
 ZERO_VARIANCE = 1e-11
+#: Rows of a feature whose pairs one task sums up.
+BLOCK_ROWS = 250_000
 
 
 def _time_weights(rows: DataFrame) -> DataFrame:
@@ -43,18 +48,51 @@ def _time_weights(rows: DataFrame) -> DataFrame:
 
 def _pair_sums(cells: DataFrame, bits: int) -> DataFrame:
     """Per feature and value: what its rows add to the sum of B over all pairs so far."""
+    shared = bits
+    while shared and cells.groupBy("feature", F.shiftright("rank", shared)).count().agg(F.max("count")).first()[0] > BLOCK_ROWS:
+        shared -= 1
+    if not shared:
+        return _pairs_across(cells, 0, bits)
+    spark, block = cells.sparkSession, ["feature", "block"]
+    # Few bytes but much work: a fixed number of partitions keeps all cores busy.
+    tasks = 4 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    blocks = cells.select("feature", "value", "rank", "n", "second", F.shiftright("rank", shared).alias("block")).repartition(tasks, *block)
+    pairs = blocks.groupBy(*block).applyInPandas(_pairs_within, "feature string, value double, pairs double")
+    if shared < bits:
+        pairs = pairs.unionByName(_pairs_across(cells, shared, bits))
+    return pairs.groupBy("feature", "value").agg(F.sum("pairs").alias("pairs"))
+
+
+def _pairs_within(rows: pd.DataFrame) -> pd.DataFrame:
+    """What each value adds to the sum over pairs of one block."""
+    rank, n, total = rows["rank"].to_numpy(), rows["n"].to_numpy(), (rows["n"] * rows["second"]).to_numpy()
+    values, place = np.unique(rows["value"], return_inverse=True)
+    pairs = np.zeros(len(values))
+    for bit in range(-1, int(rank.max() ^ rank.min()).bit_length()):
+        # Rows of one rank meet each other; of two ranks, the earlier counts.
+        is_later = (rank >> max(bit, 0)) & 1 == 1
+        later, earlier = (n, total) if bit < 0 else (np.where(is_later, n, 0), np.where(is_later, 0.0, total))
+        sums = pd.DataFrame({"node": rank >> (bit + 1), "place": place, "later": later, "earlier": earlier}).groupby(["node", "place"]).sum()
+        so_far = sums.groupby(level="node").cumsum()
+        added = sums["earlier"] * so_far["later"] + sums["later"] * so_far["earlier"] - sums["earlier"] * sums["later"]
+        pairs += np.bincount(sums.index.get_level_values("place"), added if bit < 0 else 2 * added, len(values))
+    return pd.DataFrame({"feature": rows["feature"].iloc[0], "value": values, "pairs": pairs})
+
+
+def _pairs_across(cells: DataFrame, shared: int, bits: int) -> DataFrame:
+    """The same for pairs whose ranks differ in bit ``shared`` or above; for 0, also pairs of one rank."""
     same_time = cells.select(
         "feature", "value", F.lit(-1).alias("bit"), F.col("rank").alias("prefix"),
         F.col("n").alias("later"), (F.col("n") * F.col("second")).alias("earlier"),
     )
     is_later = F.expr("shiftright(rank, bit) & 1") == 1
-    other_times = cells.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(bits - 1)))).select(
+    other_times = cells.withColumn("bit", F.explode(F.sequence(F.lit(shared), F.lit(bits - 1)))).select(
         "feature", "value", "bit", F.expr("shiftright(rank, bit + 1)").alias("prefix"),
         F.when(is_later, F.col("n")).otherwise(0).alias("later"),
         F.when(is_later, 0.0).otherwise(F.col("n") * F.col("second")).alias("earlier"),
     )
     node = ["feature", "bit", "prefix"]
-    summed = same_time.unionByName(other_times).groupBy(*node, "value").agg(
+    summed = (other_times if shared else same_time.unionByName(other_times)).groupBy(*node, "value").agg(
         F.sum("later").alias("later"), F.sum("earlier").alias("earlier")
     )
     scanned = grouped_scan(summed, node, ["value"], sums={"laters": "later", "earliers": "earlier"})

@@ -21,6 +21,7 @@ from tenure.operators.forest import (
     survival_curves,
 )
 from tenure.operators import forest as growth
+from tenure.operators import split
 from tenure.plans import inputs, model
 from tenure.operators.split import best_splits
 
@@ -97,7 +98,9 @@ def brute_force_split(pdf, feature, min_leaf=3):
     return best
 
 
-def test_best_splits_equal_brute_force_with_ties(spark):
+@pytest.mark.parametrize("block_rows", [1, 30, 1000])
+def test_best_splits_equal_brute_force_with_ties(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(split, "BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(11)
     n = 150
     pdf = pd.DataFrame({
