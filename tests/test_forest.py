@@ -190,6 +190,13 @@ def test_trees_are_the_same_however_rows_are_spread(spark, monkeypatch):
         pd.testing.assert_frame_equal(a, b, check_dtype=False, rtol=1e-9)
 
 
+def test_training_rows_are_stored_once(spark, monkeypatch):
+    stored, finish = [], growth._finish
+    monkeypatch.setattr(growth, "_finish", lambda *args: (stored.append(args[2].count()), finish(*args)))
+    fit_forest(spark, spark.createDataFrame(planted(200, 4)).withColumn("model", F.lit(0)), FEATURES, ForestParams(n_trees=9, max_depth=3))
+    assert stored == [200]
+
+
 def test_saved_model_scores_like_the_trained_one(spark, small_dir, tmp_path):
     params = ForestParams(n_trees=5, max_depth=4)
     forest, train, test, rows = model.train_final_model(spark, small_dir, str(tmp_path), params, validate=True)
