@@ -197,6 +197,23 @@ def test_training_rows_are_stored_once(spark, monkeypatch):
     assert stored == [200]
 
 
+def test_curves_at_many_times_take_one_pass(spark, monkeypatch):
+    rows = spark.createDataFrame(planted(300, 6)).withColumn("model", F.lit(0)).withColumn("x", F.array(*FEATURES))
+    forest = fit_forest(spark, rows, FEATURES, ForestParams(n_trees=5, max_depth=4))
+    grid = [k / 300 for k in range(900)]
+    assert len(list(growth.curve_blocks(spark, forest, grid))) == 1
+    order = ["key", "time"]
+    whole = predict_curves(spark, forest, rows, grid).toPandas().sort_values(order, ignore_index=True)
+    assert len(whole) == 300 * 900
+    monkeypatch.setattr(growth, "CURVE_CELLS", 150)
+    few = [k / 30 for k in range(90)]
+    assert len(list(growth.curve_blocks(spark, forest, few))) > 3
+    parts = predict_curves(spark, forest, rows, few).toPandas().sort_values(order, ignore_index=True)
+    assert len(parts) == 300 * 90
+    same = whole[whole.time.isin(few)].reset_index(drop=True)
+    pd.testing.assert_frame_equal(same, parts[parts.time.isin(grid)].reset_index(drop=True), rtol=0, atol=1e-12)
+
+
 def test_saved_model_scores_like_the_trained_one(spark, small_dir, tmp_path):
     params = ForestParams(n_trees=5, max_depth=4)
     forest, train, test, rows = model.train_final_model(spark, small_dir, str(tmp_path), params, validate=True)
