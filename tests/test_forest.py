@@ -205,7 +205,7 @@ def test_curves_at_many_times_take_one_pass(spark, monkeypatch):
     order = ["key", "time"]
     whole = predict_curves(spark, forest, rows, grid).toPandas().sort_values(order, ignore_index=True)
     assert len(whole) == 300 * 900
-    monkeypatch.setattr(growth, "CURVE_CELLS", 150)
+    monkeypatch.setattr(growth, "CURVE_CELLS", 50)
     few = [k / 30 for k in range(90)]
     assert len(list(growth.curve_blocks(spark, forest, few))) > 3
     parts = predict_curves(spark, forest, rows, few).toPandas().sort_values(order, ignore_index=True)
