@@ -48,6 +48,13 @@ def test_groups_equal_all_pairs(spark, monkeypatch, hubs):
     assert sorted(map(tuple, found.collect())) == sorted([*expected, expected[9]])
 
 
+def test_groups_are_joined_to_documents_not_to_list_entries(spark):
+    listed = spark.createDataFrame([(k, 70, list(range(60)) + [100 + k]) for k in range(5)], "doc_id long, n long, listed array<long>")
+    lists = sketches._inverted_lists(listed, 85)
+    assert sorted(r["doc_id"] for r in lists.collect()) == list(range(5))
+    assert sketches._entries(lists.withColumn("group", lists.doc_id)).count() > 50
+
+
 def test_no_documents(spark):
     assert sketches.near_duplicates(spark.createDataFrame([], DOCS)).collect() == []
 
