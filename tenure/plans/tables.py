@@ -44,7 +44,7 @@ def upsert_sessions(spark: SparkSession, table: str, deliveries: DataFrame, bloc
     stored = read_blocks(spark, table, "id", blocks)
     if stored is not None:
         merged = stored.unionByName(merged)
-    write_blocks(current_sessions(merged), table, "id", blocks, block_keys)
+    write_blocks(merged, table, "id", blocks, block_keys, latest_by="synced_at")
     current = read_blocks(spark, table, "id")
     return current if current is not None else current_sessions(deliveries)
 

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenure.operators import features as feat
-from tenure.operators.skew import rows_with_keys
+from tenure.operators.skew import DEFAULT_BROADCAST_ROWS, rows_with_keys
 from tenure.plans.tables import upsert_sessions
 from tenure.session import shared_dir
 from tenure.sources.schemas import TABLE_SESSIONS
-from tenure.sources.store import BLOCK_KEYS, read_blocks, touched_blocks, write_blocks
+from tenure.sources.store import BLOCK_KEYS, has_version, read_blocks, touched_blocks, write_blocks
 from tenure.sources.tables import read_source, table_path
 
 
@@ -45,6 +45,13 @@ def upsert_by_key(
     write_blocks(merged, table, key, blocks, block_keys)
 
 
+def sessions_of(current: DataFrame, touched: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``current`` whose restaurant is in ``touched``; up to ``broadcast_rows`` restaurants are broadcast."""
+    if touched.count() <= broadcast_rows:
+        return current.join(F.broadcast(touched), "restaurant_id", "left_semi")
+    return rows_with_keys(current, touched, "restaurant_id", salt_source="id")
+
+
 def maintain(
     spark: SparkSession,
     source_path: str,
@@ -62,9 +69,11 @@ def maintain(
     result_table = f"{work_dir}/result"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        begun = has_version(spark, sessions_table)
         current = upsert_sessions(spark, sessions_table, batch, block_keys)
-        touched = batch.select("restaurant_id").distinct()
-        fresh = compute(rows_with_keys(current, touched, "restaurant_id", salt_source="id"))
+        touched = batch.select("restaurant_id").distinct().checkpoint(eager=True)
+        # The first batch touches every restaurant that has sessions.
+        fresh = compute(sessions_of(current, touched) if begun else current.where("restaurant_id IS NOT NULL"))
         upsert_by_key(spark, result_table, fresh, touched, "restaurant_id", block_keys)
 
     import os

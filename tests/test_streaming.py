@@ -54,6 +54,21 @@ def test_block_that_loses_its_last_row_is_empty(spark, tmp_path):
     assert rows(read_blocks(spark, table, "restaurant_id")) == [(11, 3.0)]
 
 
+def test_blocks_keep_the_latest_row_of_a_key(spark, tmp_path):
+    from tenure.sources.store import read_blocks, write_blocks
+
+    table = str(tmp_path / "sessions")
+    versions = spark.createDataFrame([(1, 1, "a"), (1, 3, "c"), (1, 2, "b"), (12, 5, "d"), (12, 5, "d")], "id long, synced int, value string")
+    write_blocks(versions, table, "id", [0, 1], 10, latest_by="synced")
+    assert rows(read_blocks(spark, table, "id").select("id", "value")) == [(1, "c"), (12, "d")]
+
+
+def test_current_sessions_sort_after_the_shuffle_only(spark, small_dir):
+    deliveries = spark.read.schema(TABLE_SESSIONS).parquet(f"{small_dir}/table_sessions.parquet")
+    plan = current_sessions(deliveries)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def test_small_files_share_a_batch(spark, tmp_path):
     source, work = str(tmp_path / "in"), tmp_path / "work"
     rows_of = """
