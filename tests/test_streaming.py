@@ -6,7 +6,7 @@ from tenure.operators import features as feat
 from tenure.operators.sessions import current_sessions
 from tenure.plans.tables import upsert_sessions
 from tenure.sources.schemas import TABLE_SESSIONS
-from tenure.streaming.activity import maintain, upsert_by_key
+from tenure.streaming.activity import maintain, sessions_of, upsert_by_key
 
 
 def rows(df):
@@ -69,6 +69,22 @@ def test_current_sessions_sort_after_the_shuffle_only(spark, small_dir):
     assert plan.count("Sort [") == 1
 
 
+def test_sessions_of_touched_restaurants_by_broadcast_and_by_join(spark):
+    sessions = spark.sql("SELECT id, IF(id = 7, NULL, id % 3) AS restaurant_id FROM range(9)")
+    touched = spark.createDataFrame([(0,), (2,), (None,)], "restaurant_id long")
+    expected = [(0, 0), (2, 2), (3, 0), (5, 2), (6, 0), (8, 2)]
+    for broadcast_rows in (0, 10):
+        assert rows(sessions_of(sessions, touched, broadcast_rows).select("id", "restaurant_id")) == expected
+
+
+def test_year_before_the_last_session_follows_the_calendar(spark):
+    times = [(1, "2024-03-01 10:00:00", 1), (1, "2023-03-01 10:00:00", 3), (1, "2023-03-01 09:59:59", 90),
+             (2, "2023-03-01 10:00:00", 1), (2, "2022-03-01 10:00:00", 5), (2, "2022-02-28 10:00:00", 90)]
+    sessions = spark.createDataFrame([(i, *t) for i, t in enumerate(times)], "id long, restaurant_id long, at string, price int").selectExpr(
+        "id", "restaurant_id", "CAST(at AS TIMESTAMP_NTZ) AS created_at", "CAST(price AS DECIMAL(18,2)) AS total_service_price")
+    assert rows(feat.average_ticket(sessions)) == [(1, 2.0), (2, 3.0)]
+
+
 def test_small_files_share_a_batch(spark, tmp_path):
     source, work = str(tmp_path / "in"), tmp_path / "work"
     rows_of = """
