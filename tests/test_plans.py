@@ -29,3 +29,13 @@ def test_scans_are_pruned_and_filtered(spark, small_dir):
     assert session_scans and all("total_service_price" not in s.split("ReadSchema")[1] for s in session_scans)
     restaurant_scans = [s for s in scans if "deleted_at" in s]
     assert restaurant_scans and all("IsNull(deleted_at)" in s for s in restaurant_scans)
+
+
+def test_scoring_uses_the_features_that_the_model_learned_from(spark, small_dir, monkeypatch):
+    from tenure.plans import model
+
+    used = []
+    monkeypatch.setattr(model, "train_final_model", lambda *args, features=None: used.append(features))
+    monkeypatch.setattr(model, "customers_at_risk", lambda spark, features, folder: used.append(features) or features.select("restaurant_id"))
+    assert model.score_active_restaurants(spark, small_dir).count() > 0
+    assert used[0] is used[1]
